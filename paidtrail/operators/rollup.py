@@ -83,7 +83,10 @@ def unit_economics(rollup: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def conversion(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Click-to-lead and lead-to-purchase percentages; NULL for a zero base."""
+    """Click-to-lead and lead-to-purchase percentages; NULL for a zero base.
+
+    ``keys`` are the columns of ``sums`` kept in front of the two rates.
+    """
     return sums.select(
         *keys,
         rounded_ratio("leads", "visitors", scale_by=100).alias("clicks_to_leads_conversion"),

@@ -39,8 +39,7 @@ def unit_economics_by_day_source(rollup: DataFrame) -> DataFrame:
 
 def conversion_rates_by_source(rollup: DataFrame) -> DataFrame:
     sums = group_sums(rollup, ["utm_source"])
-    rates = conversion(sums, ["utm_source"])
-    return sums.select("utm_source", "visitors", "leads", "purchases").join(rates, "utm_source")
+    return conversion(sums, ["utm_source", "visitors", "leads", "purchases"])
 
 
 def cumulative_spend_revenue_by_day(mart: DataFrame, ads: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,0 +1,42 @@
+-- Per-feed daily spend that matches no attributed visitor's day and key.
+with paid as (
+    select * from visits where medium is not null and medium <> 'organic'
+),
+joined as (
+    select
+        p.visitor_id, p.visit_date, p.source, p.medium, p.campaign,
+        l.lead_id, l.created_at, l.amount, l.closing_reason, l.status_id,
+        row_number() over (
+            partition by p.visitor_id
+            order by p.visit_date desc nulls first, p.source asc nulls last, p.medium asc nulls last,
+                p.campaign asc nulls last, l.created_at asc nulls last, l.lead_id asc nulls last
+        ) as rn
+    from paid as p
+    left join leads as l
+        on p.visitor_id = l.visitor_id and p.visit_date <= l.created_at
+),
+sales as (
+    select
+        visitor_id, visit_date as visit_date, source as utm_source, medium as utm_medium,
+        campaign as utm_campaign, lead_id, created_at, amount, closing_reason, status_id
+    from joined
+    where rn = 1
+),
+costs as (
+    select 'vk_ads' as feed, cast(campaign_date as date) as campaign_date, utm_source, utm_medium,
+        utm_campaign, cast(sum(daily_spent) as bigint) as daily_spent
+    from vk_ads
+    group by 1, 2, 3, 4, 5
+    union all
+    select 'ya_ads' as feed, cast(campaign_date as date) as campaign_date, utm_source, utm_medium,
+        utm_campaign, cast(sum(daily_spent) as bigint) as daily_spent
+    from ya_ads
+    group by 1, 2, 3, 4, 5
+)
+select c.feed, c.campaign_date, c.utm_source, c.utm_medium, c.utm_campaign, c.daily_spent
+from costs as c
+where not exists (
+    select 1 from sales as s
+    where cast(s.visit_date as date) = c.campaign_date
+        and s.utm_source = c.utm_source and s.utm_medium = c.utm_medium and s.utm_campaign = c.utm_campaign
+)
