@@ -1,0 +1,35 @@
+"""Each report with reference SQL returns the same rows as that SQL in DuckDB.
+
+The SQL is written the plain way (join visits to leads first, rank over the
+joined rows, global ntile), so it checks the Spark plans' rewrites: ranking
+before joining, map-side winners, histogram-based deciles.
+"""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from paidtrail.plans.catalog import REPORTS
+from paidtrail.plans.sql import oracle_queries
+from tests.compare import bag_difference, duckdb_rows
+from tests.conftest import data_root
+
+ORACLES = oracle_queries()
+
+
+@pytest.mark.parametrize("folder", ["odd"])
+@pytest.mark.parametrize("name", sorted(ORACLES))
+def test_matches_reference_sql(spark, name, folder):
+    path = os.path.join(data_root(), folder)
+    df = REPORTS[name](spark, path)
+    spark_rows = [tuple(r) for r in df.collect()]
+    columns, sql_rows = duckdb_rows(path, ORACLES[name])
+    assert list(df.columns) == columns
+    diff = bag_difference(spark_rows, sql_rows)
+    assert not diff, diff
+
+
+def test_every_reference_sql_has_a_report():
+    assert set(ORACLES) <= set(REPORTS)
