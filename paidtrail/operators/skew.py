@@ -18,9 +18,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HOT_KEY_ROWS_CONF = "paidtrail.skew.hotKeyRows"
-SALTS_CONF = "paidtrail.skew.salts"
-MAX_HOT_KEYS_CONF = "paidtrail.skew.maxHotKeys"
+HOT_KEY_ROWS_CONF = "spark.paidtrail.skew.hotKeyRows"
+SALTS_CONF = "spark.paidtrail.skew.salts"
+MAX_HOT_KEYS_CONF = "spark.paidtrail.skew.maxHotKeys"
 
 DEFAULT_HOT_KEY_ROWS = 100_000
 DEFAULT_SALTS = 32

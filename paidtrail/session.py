@@ -5,7 +5,7 @@
 and a time zone pinned to UTC so that date functions on zone-less timestamps
 never depend on the machine.
 
-Written tables live under a shared folder: ``paidtrail.tables.dir`` when the
+Written tables live under a shared folder: ``spark.paidtrail.tables.dir`` when the
 session names one, otherwise a ``paidtrail-tables`` folder beside the
 session's ``spark.checkpoint.dir``. On a cluster both must be shared storage
 (HDFS, S3, ...) so that a lost executor never takes written data with it.
@@ -17,7 +17,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-TABLES_DIR_CONF = "paidtrail.tables.dir"
+TABLES_DIR_CONF = "spark.paidtrail.tables.dir"
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 # Settings every job of the library expects; callers may override any of them.

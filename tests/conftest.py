@@ -18,7 +18,7 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="paidtrail-test-")
-    conf = {"spark.sql.shuffle.partitions": "8", "paidtrail.tables.dir": f"{scratch}/tables"}
+    conf = {"spark.sql.shuffle.partitions": "8", "spark.paidtrail.tables.dir": f"{scratch}/tables"}
     session = build_session("paidtrail-tests", master="local[*]", conf=conf)
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
