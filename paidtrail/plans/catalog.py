@@ -9,7 +9,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paidtrail.plans import audits, dashboard, economics, marts
+from paidtrail.plans import audits, dashboard, economics, jobs, marts, sketches
+from paidtrail.sources import ingest
+from paidtrail.streaming import reports as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -63,4 +65,22 @@ REPORTS: dict[str, Job] = {
     "visits_by_hour_weekday": audits.run_visits_by_hour_weekday,
     "new_vs_returning_by_day": audits.run_new_vs_returning_by_day,
     "first_visit_cohort_conversion": audits.run_first_visit_cohort_conversion,
+    # ingestion, exports and batch jobs
+    "ingest_visits": ingest.run_ingest_visits,
+    "ingest_leads": ingest.run_ingest_leads,
+    "ingest_ad_spend": ingest.run_ingest_ad_spend,
+    "export_visitor_mart_csv": jobs.run_export_visitor_mart_csv,
+    "export_campaign_mart_csv": jobs.run_export_campaign_mart_csv,
+    "refresh_dashboard": jobs.run_refresh_dashboard,
+    "rebuild_marts_resumable": jobs.run_rebuild_marts_resumable,
+    # sketches
+    "approx_visitors_total": sketches.run_approx_visitors_total,
+    "approx_visitors_by_day": sketches.run_approx_visitors_by_day,
+    "approx_days_to_close_p90": sketches.run_approx_days_to_close_p90,
+    # streaming
+    "stream_last_paid_click": streaming.run_stream_last_paid_click,
+    "stream_visitors_by_day": streaming.run_stream_visitors_by_day,
+    "stream_campaign_activity_by_day": streaming.run_stream_campaign_activity_by_day,
+    "stream_leads_by_day": streaming.run_stream_leads_by_day,
+    "stream_ad_spend_daily": streaming.run_stream_ad_spend_daily,
 }
