@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paidtrail.plans import audits, dashboard, economics, jobs, marts, sketches
+from paidtrail.plans import audits, dashboard, economics, jobs, marts, multitouch, sketches
 from paidtrail.sources import ingest
 from paidtrail.streaming import reports as streaming
 
@@ -83,4 +83,7 @@ REPORTS: dict[str, Job] = {
     "stream_campaign_activity_by_day": streaming.run_stream_campaign_activity_by_day,
     "stream_leads_by_day": streaming.run_stream_leads_by_day,
     "stream_ad_spend_daily": streaming.run_stream_ad_spend_daily,
+    "linear_attribution_by_campaign": multitouch.run_linear_attribution_by_campaign,
+    "shapley_channel_attribution": multitouch.run_shapley_channel_attribution,
+    "markov_chain_attribution": multitouch.run_markov_chain_attribution,
 }
