@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paidtrail.plans import audits, dashboard, economics, jobs, marts, multitouch, sketches
+from paidtrail.plans import audits, dashboard, economics, jobs, marts, models, multitouch, sketches
 from paidtrail.sources import ingest
 from paidtrail.streaming import reports as streaming
 
@@ -86,4 +86,6 @@ REPORTS: dict[str, Job] = {
     "linear_attribution_by_campaign": multitouch.run_linear_attribution_by_campaign,
     "shapley_channel_attribution": multitouch.run_shapley_channel_attribution,
     "markov_chain_attribution": multitouch.run_markov_chain_attribution,
+    "lead_purchase_propensity": models.run_lead_purchase_propensity,
+    "daily_visitors_forecast": models.run_daily_visitors_forecast,
 }
