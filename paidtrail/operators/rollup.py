@@ -58,20 +58,26 @@ def mart_order() -> list[Column]:
 
 
 def group_sums(rollup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sums of cost, visitors, leads, purchases and revenue per group; NULL as 0."""
+    """Sums of cost, visitors, leads, purchases and revenue per group.
+
+    Each rollup row's total_cost counts once and a group without any spend
+    costs 0. Revenue stays NULL when no row of the group has revenue, so ROI
+    is undefined there (and reported as 0), not -100.
+    """
     return rollup.groupBy(*keys).agg(
         F.coalesce(F.sum("total_cost"), F.lit(0)).cast("long").alias("cost"),
         F.coalesce(F.sum("visitors_count"), F.lit(0)).cast("long").alias("visitors"),
         F.coalesce(F.sum("leads_count"), F.lit(0)).cast("long").alias("leads"),
         F.coalesce(F.sum("purchases_count"), F.lit(0)).cast("long").alias("purchases"),
-        F.coalesce(F.sum("revenue"), F.lit(0)).cast("long").alias("revenue"))
+        F.sum("revenue").cast("long").alias("revenue"))
 
 
 def unit_economics(rollup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Cost per visitor, lead and purchase and ROI per group, two exact places.
 
     cpu = cost / visitors, cpl = cost / leads, cppu = cost / purchases,
-    roi = 100 * (revenue - cost) / cost; 0 when a denominator is 0.
+    roi = 100 * (revenue - cost) / cost; 0 when a denominator is 0 or the
+    result is undefined (no revenue at all).
     """
     sums = group_sums(rollup, keys)
     return sums.select(
