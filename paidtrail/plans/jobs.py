@@ -136,7 +136,8 @@ def input_fingerprint(spark: SparkSession, folder: str) -> str:
     return hashlib.sha256(json.dumps(sorted(parts)).encode()).hexdigest()[:16]
 
 
-def rebuild_marts(spark: SparkSession, folder: str, location: str) -> DataFrame:
+def rebuild_marts(spark: SparkSession, folder: str, location: str,
+                  steps: tuple[str, ...] = REBUILD_STEPS) -> DataFrame | None:
     """Ingest, build the visitor mart and the campaign mart, resumably.
 
     Each step publishes its table as a complete version (readers only see
@@ -144,8 +145,9 @@ def rebuild_marts(spark: SparkSession, folder: str, location: str) -> DataFrame:
     published for this load is skipped. A stop at any point therefore leaves
     either no version or a whole one; a restart continues with the first
     unpublished step, and its inputs come from the published tables, so two
-    complete runs give identical marts. Returns the campaign mart in mart
-    order.
+    complete runs give identical marts. ``steps`` names the steps to run
+    (a prefix of ``REBUILD_STEPS`` stops early); returns the campaign mart in
+    mart order once its step has run, else None.
     """
     run_root = f"{location}/{input_fingerprint(spark, folder)}"
 
@@ -158,13 +160,27 @@ def rebuild_marts(spark: SparkSession, folder: str, location: str) -> DataFrame:
         return read_published(spark, f"{run_root}/{name}")
 
     raw = MarketingTables.load(spark, folder)
-    visits = step("visits", lambda: collapse_repeated_rows(raw.visits))
-    leads = step("leads", lambda: one_row_per_lead(raw.leads))
-    spend_rows = step("ad_spend", lambda: stacked_spend(raw.ads))
-    ads = {feed: spend_rows.filter(F.col("feed") == feed).drop("feed") for feed in schemas.AD_FEEDS}
-    step("visitor_mart", lambda: last_paid_click_mart(visits, leads))
-    mart = step("campaign_mart", lambda: campaign_rollup(attribute(visits, leads), consolidate_spend(ads)))
-    return mart.orderBy(*mart_order()).select(*schemas.CAMPAIGN_MART_COLUMNS)
+    built: dict[str, DataFrame] = {}
+
+    def ads() -> dict[str, DataFrame]:
+        rows = built["ad_spend"]
+        return {feed: rows.filter(F.col("feed") == feed).drop("feed") for feed in schemas.AD_FEEDS}
+
+    builders = {
+        "visits": lambda: collapse_repeated_rows(raw.visits),
+        "leads": lambda: one_row_per_lead(raw.leads),
+        "ad_spend": lambda: stacked_spend(raw.ads),
+        "visitor_mart": lambda: last_paid_click_mart(built["visits"], built["leads"]),
+        "campaign_mart": lambda: campaign_rollup(attribute(built["visits"], built["leads"]),
+                                                 consolidate_spend(ads())),
+    }
+    for name in REBUILD_STEPS:
+        if name not in steps:
+            break
+        built[name] = step(name, builders[name])
+    if "campaign_mart" not in built:
+        return None
+    return built["campaign_mart"].orderBy(*mart_order()).select(*schemas.CAMPAIGN_MART_COLUMNS)
 
 
 def run_rebuild_marts_resumable(spark: SparkSession, folder: str) -> DataFrame:
