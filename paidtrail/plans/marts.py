@@ -62,13 +62,19 @@ def top10_order(df: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------- campaign marts
 
+def campaign_daily_rollup(visits: DataFrame, leads: DataFrame, ads: Mapping[str, DataFrame],
+                          grain: str = "timestamp", purchase_reason: str | None = PURCHASE_REASON,
+                          won_status: int | None = WON_STATUS) -> DataFrame:
+    """Day x campaign mart rows, unordered (for further aggregation)."""
+    attributed = attribute(visits, leads, grain=grain)
+    return campaign_rollup(attributed, consolidate_spend(ads), purchase_reason, won_status)
+
+
 def campaign_daily_mart(visits: DataFrame, leads: DataFrame, ads: Mapping[str, DataFrame],
                         grain: str = "timestamp", purchase_reason: str | None = PURCHASE_REASON,
                         won_status: int | None = WON_STATUS) -> DataFrame:
     """Day x campaign mart in mart order (revenue first)."""
-    attributed = attribute(visits, leads, grain=grain)
-    rollup = campaign_rollup(attributed, consolidate_spend(ads), purchase_reason, won_status)
-    return rollup.orderBy(*mart_order())
+    return campaign_daily_rollup(visits, leads, ads, grain, purchase_reason, won_status).orderBy(*mart_order())
 
 
 def campaign_weekly_mart(daily_mart: DataFrame) -> DataFrame:
@@ -139,7 +145,7 @@ def run_campaign_daily_mart_day_grain(spark: SparkSession, folder: str) -> DataF
 
 def run_campaign_weekly_mart(spark: SparkSession, folder: str) -> DataFrame:
     t = MarketingTables.load(spark, folder)
-    return campaign_weekly_mart(campaign_daily_mart(t.visits, t.leads, t.ads))
+    return campaign_weekly_mart(campaign_daily_rollup(t.visits, t.leads, t.ads))
 
 
 def run_top_campaigns_by_revenue(spark: SparkSession, folder: str) -> DataFrame:

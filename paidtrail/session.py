@@ -28,7 +28,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -50,7 +49,7 @@ def build_session(app_name: str = "paidtrail", master: str | None = None,
 def apply_runtime_conf(spark: SparkSession) -> None:
     """Set the runtime SQL settings the jobs need on an existing session."""
     for key in ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled",
-                "spark.sql.session.timeZone", "spark.sql.sources.partitionOverwriteMode"):
+                "spark.sql.session.timeZone"):
         spark.conf.set(key, DEFAULT_CONF[key])
 
 
