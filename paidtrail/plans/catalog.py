@@ -86,6 +86,7 @@ REPORTS: dict[str, Job] = {
     "linear_attribution_by_campaign": multitouch.run_linear_attribution_by_campaign,
     "shapley_channel_attribution": multitouch.run_shapley_channel_attribution,
     "markov_chain_attribution": multitouch.run_markov_chain_attribution,
+    "attribution_model_comparison": multitouch.run_attribution_model_comparison,
     "lead_purchase_propensity": models.run_lead_purchase_propensity,
     "daily_visitors_forecast": models.run_daily_visitors_forecast,
 }

@@ -133,8 +133,7 @@ def run_attribution_by_day_mart(spark: SparkSession, folder: str) -> DataFrame:
 def run_campaign_daily_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Build the campaign mart, write it, and return it in mart order."""
     t = MarketingTables.load(spark, folder)
-    mart = campaign_daily_mart(t.visits, t.leads, t.ads)
-    stored = write_table(mart, CAMPAIGN_MART_TABLE)
+    stored = write_table(campaign_daily_rollup(t.visits, t.leads, t.ads), CAMPAIGN_MART_TABLE)
     return stored.orderBy(*mart_order()).select(*CAMPAIGN_MART_COLUMNS)
 
 
