@@ -17,6 +17,7 @@ not on the JVM heap.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Callable, Sequence
 
@@ -69,9 +70,15 @@ def upsert_by_keys(current: DataFrame | None, changed: DataFrame, keys: Sequence
 
 
 def stream_locations(spark: SparkSession, name: str, run_key: str) -> tuple[str, str]:
-    """(table location, checkpoint location) of one streaming report."""
-    return (f"{tables_dir(spark)}/streams-{STATE_LAYOUT}/{name}/{run_key}",
-            f"{checkpoint_dir(spark)}/paidtrail-streams-{STATE_LAYOUT}/{name}/{run_key}")
+    """(table location, checkpoint location) of one streaming report.
+
+    The checkpoint is keyed by the table's location as well, so a checkpoint
+    always belongs to exactly one output table: progress recorded for one
+    table is never taken as progress of another.
+    """
+    table = f"{tables_dir(spark)}/streams-{STATE_LAYOUT}/{name}/{run_key}"
+    owner = hashlib.sha256(table.encode()).hexdigest()[:12]
+    return table, f"{checkpoint_dir(spark)}/paidtrail-streams-{STATE_LAYOUT}/{name}/{run_key}-{owner}"
 
 
 def run_upserting_stream(spark: SparkSession, name: str, run_key: str, updates: DataFrame,
