@@ -50,7 +50,11 @@ def winning_visits(visits: DataFrame, last: bool = True,
 
     Columns: visitor_id, visit_date, source, medium, campaign.
     """
-    paid = paid_visits(visits, unpaid).select("visitor_id", "visit_date", "source", "medium", "campaign")
+    # A NULL visitor_id is no visitor. Filtering it here also keeps this
+    # subtree identical wherever it is used (the lead join would otherwise
+    # infer the filter on one branch only), so Spark reuses one exchange.
+    paid = (paid_visits(visits, unpaid).filter(F.col("visitor_id").isNotNull())
+            .select("visitor_id", "visit_date", "source", "medium", "campaign"))
     if last:
         # NULL date first (isNotNull is false), then newest first.
         order = [F.col("visit_date").isNotNull().alias("dated"),
