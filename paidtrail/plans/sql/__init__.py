@@ -1,4 +1,4 @@
-"""Reference SQL for the reports whose result plain SQL can state.
+"""Check SQL for the reports whose result plain SQL can state.
 
 Each ``<report>.sql`` file computes the same rows as the report's Spark job,
 written the straightforward way (join first, rank over the joined rows, global
@@ -13,7 +13,7 @@ from importlib import resources
 
 
 def oracle_queries() -> dict[str, str]:
-    """Report name to its reference SQL text."""
+    """Report name to its check SQL text."""
     out = {}
     for entry in resources.files(__name__).iterdir():
         if entry.name.endswith(".sql"):

@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark result with reference SQL run in DuckDB."""
+"""Helpers to compare a Spark result with check SQL run in DuckDB."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each report with reference SQL returns the same rows as that SQL in DuckDB.
+"""Each report with check SQL returns the same rows as that SQL in DuckDB.
 
 The SQL is written the plain way (join visits to leads first, rank over the
 joined rows, global ntile), so it checks the Spark plans' rewrites: ranking
@@ -21,7 +21,7 @@ ORACLES = oracle_queries()
 
 @pytest.mark.parametrize("folder", ["odd"])
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_check_sql(spark, name, folder):
     path = os.path.join(data_root(), folder)
     df = REPORTS[name](spark, path)
     spark_rows = [tuple(r) for r in df.collect()]
@@ -31,5 +31,5 @@ def test_matches_reference_sql(spark, name, folder):
     assert not diff, diff
 
 
-def test_every_reference_sql_has_a_report():
+def test_every_check_sql_has_a_report():
     assert set(ORACLES) <= set(REPORTS)
