@@ -178,3 +178,11 @@ def test_models_fill_every_row(spark, small_dir):
     days = [r.day for r in forecast.collect()]
     last = visits.agg(F.max(F.to_date("visit_date"))).first()[0]
     assert len(days) == 14 and days[0] > last and all(r.forecast_visitors >= 0 for r in forecast.collect())
+
+
+def test_markov_function_ships_by_value():
+    # A function reachable by module and qualified name would be pickled by
+    # reference, and executors would then need this package installed.
+    from paidtrail.operators.multitouch import _removal_effects_function
+    fn = _removal_effects_function()
+    assert "<locals>" in fn.__qualname__
