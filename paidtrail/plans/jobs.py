@@ -127,6 +127,10 @@ def run_refresh_dashboard(spark: SparkSession, folder: str) -> DataFrame:
 
 REBUILD_STEPS = ("visits", "leads", "ad_spend", "visitor_mart", "campaign_mart")
 
+# Bumped whenever a step's output changes meaning, so a rebuild never resumes
+# from tables an older definition published.
+REBUILD_LAYOUT = "v2"
+
 
 def input_fingerprint(spark: SparkSession, folder: str) -> str:
     """Identifies a load by its raw files' paths, sizes and modification times."""
@@ -149,7 +153,7 @@ def rebuild_marts(spark: SparkSession, folder: str, location: str,
     (a prefix of ``REBUILD_STEPS`` stops early); returns the campaign mart in
     mart order once its step has run, else None.
     """
-    run_root = f"{location}/{input_fingerprint(spark, folder)}"
+    run_root = f"{location}/{REBUILD_LAYOUT}-{input_fingerprint(spark, folder)}"
 
     def step(name: str, build) -> DataFrame:
         published = read_published(spark, f"{run_root}/{name}")
@@ -189,6 +193,6 @@ def run_rebuild_marts_resumable(spark: SparkSession, folder: str) -> DataFrame:
 
 def rebuild_progress(spark: SparkSession, folder: str, location: str) -> list[str]:
     """Steps already published for the load in ``folder``."""
-    run_root = f"{location}/{input_fingerprint(spark, folder)}"
+    run_root = f"{location}/{REBUILD_LAYOUT}-{input_fingerprint(spark, folder)}"
     return [s for s in REBUILD_STEPS
             if path_exists(spark, f"{run_root}/{s}") and read_published(spark, f"{run_root}/{s}") is not None]
