@@ -5,18 +5,21 @@
 and a time zone pinned to UTC so that date functions on zone-less timestamps
 never depend on the machine.
 
-Written tables live under a shared folder: ``spark.paidtrail.tables.dir`` when the
-session names one, otherwise a ``paidtrail-tables`` folder beside the
-session's ``spark.checkpoint.dir``. On a cluster both must be shared storage
-(HDFS, S3, ...) so that a lost executor never takes written data with it.
+Written tables live under a shared folder: ``spark.paidtrail.tables.dir``
+when the session names one, otherwise a ``paidtrail-tables`` folder in the
+session's ``spark.checkpoint.dir`` (or, if that is unset too, in its
+warehouse directory). On a cluster these must be shared storage (HDFS, S3,
+...) so that a lost executor never takes written data with it.
 """
 
 from __future__ import annotations
 
-import uuid
+import logging
 
 from pyspark.sql import SparkSession
 
+_log = logging.getLogger(__name__)
+
 TABLES_DIR_CONF = "spark.paidtrail.tables.dir"
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
@@ -53,14 +56,21 @@ def apply_runtime_conf(spark: SparkSession) -> None:
         spark.conf.set(key, DEFAULT_CONF[key])
 
 
+def _warehouse_dir(spark: SparkSession) -> str:
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session; set it on the context."""
-    path = spark.conf.get(CHECKPOINT_DIR_CONF, None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder named by the session.
+
+    When the session names none, a ``paidtrail-checkpoints`` folder in the
+    session's warehouse directory (the cluster's shared table storage) is
+    used, and the context is pointed at it.
+    """
+    path = spark.conf.get(CHECKPOINT_DIR_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_CONF} is not set; point it at shared storage")
+        path = _warehouse_dir(spark) + "/paidtrail-checkpoints"
+        _log.warning("%s is not set; using %s", CHECKPOINT_DIR_CONF, path)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
@@ -72,8 +82,3 @@ def tables_dir(spark: SparkSession) -> str:
     if path:
         return path.rstrip("/")
     return checkpoint_dir(spark) + "/paidtrail-tables"
-
-
-def run_scoped_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the tables root for one run of a job."""
-    return f"{tables_dir(spark)}/{name}/run-{uuid.uuid4().hex}"

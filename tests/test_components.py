@@ -186,3 +186,13 @@ def test_markov_function_ships_by_value():
     from paidtrail.operators.multitouch import _removal_effects_function
     fn = _removal_effects_function()
     assert "<locals>" in fn.__qualname__
+
+
+def test_hot_key_list_is_bounded(spark, odd_dir):
+    from paidtrail.operators.skew import hot_keys
+    visits = read_visits(spark, odd_dir)
+    keys = hot_keys(visits, ["visitor_id"], min_rows=1, max_keys=3)
+    rows = keys.collect()
+    assert len(rows) == 3
+    heaviest = visits.groupBy("visitor_id").count().orderBy(F.col("count").desc()).first().visitor_id
+    assert heaviest in {r.visitor_id for r in rows}
