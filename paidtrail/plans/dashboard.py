@@ -123,12 +123,10 @@ def ad_spend_daily(ads: Mapping[str, DataFrame]) -> DataFrame:
 # ------------------------------------------------------- cost and conversion
 
 def day_grain_rollup(visits: DataFrame, leads: DataFrame, ads: Mapping[str, DataFrame],
-                     purchase_reason: str | None = PURCHASE_REASON,
-                     attributed: DataFrame | None = None, spend: DataFrame | None = None) -> DataFrame:
+                     purchase_reason: str | None = PURCHASE_REASON) -> DataFrame:
     """Rollup over day-grain attribution, the input of the cost metrics."""
-    attributed = attributed if attributed is not None else attribute(visits, leads, grain="day")
-    spend = spend if spend is not None else consolidate_spend(ads)
-    return campaign_rollup(attributed, spend, purchase_reason, WON_STATUS)
+    return campaign_rollup(attribute(visits, leads, grain="day"), consolidate_spend(ads),
+                           purchase_reason, WON_STATUS)
 
 
 def _reported(rollup: DataFrame, sources=REPORTED_SOURCES) -> DataFrame:

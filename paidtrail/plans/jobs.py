@@ -85,9 +85,8 @@ def refresh_dashboard(spark: SparkSession, tables: MarketingTables, location: st
     attributed = write_table(attribute(tables.visits, tables.leads, grain="day"), "dashboard_attribution",
                              f"{location}/_shared/attribution")
     spend = write_table(consolidate_spend(tables.ads), "dashboard_spend", f"{location}/_shared/spend")
-    rollup = dashboard.day_grain_rollup(None, None, None, attributed=attributed, spend=spend)
-    rollup_lower = dashboard.day_grain_rollup(None, None, None, purchase_reason=PURCHASE_REASON_LOWER,
-                                              attributed=attributed, spend=spend)
+    rollup = campaign_rollup(attributed, spend)
+    rollup_lower = campaign_rollup(attributed, spend, purchase_reason=PURCHASE_REASON_LOWER)
     v, leads = tables.visits, tables.leads
     datasets = {
         "visitors_total": dashboard.visitors_total(v),
