@@ -7,6 +7,7 @@ from __future__ import annotations
 import hashlib
 import json
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,6 +67,8 @@ def read_visitor_export(spark: SparkSession, path: str) -> DataFrame:
 
 # ----------------------------------------------------------- dashboard refresh
 
+CONCURRENT_WRITES = 4
+
 DASHBOARD_DATASETS = (
     "visitors_total", "visits_by_source", "visitors_by_day", "visitors_by_week_of_month",
     "visitors_by_weekday", "leads_total", "leads_by_day", "unit_economics_by_source",
@@ -104,11 +107,16 @@ def refresh_dashboard(spark: SparkSession, tables: MarketingTables, location: st
         "campaign_activity_by_day": dashboard.campaign_activity_by_day(v),
         "sales_funnel": dashboard.sales_funnel(v, leads),
     }
-    summary = []
-    for name in DASHBOARD_DATASETS:
-        path = f"{location}/{name}"
+    summary = [(name, f"{location}/{name}") for name in DASHBOARD_DATASETS]
+
+    def write(item: tuple[str, str]) -> None:
+        name, path = item
         datasets[name].write.mode("overwrite").parquet(path)
-        summary.append((name, path))
+
+    # The datasets are independent jobs; submitting several at once lets the
+    # scheduler fill the cluster instead of running one small job at a time.
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        list(pool.map(write, summary))
     parts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
              .select(F.lit(name).alias("dataset"), "rows", F.lit(path).alias("path"))
              for name, path in summary]
