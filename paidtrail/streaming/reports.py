@@ -23,7 +23,7 @@ from paidtrail.plans.jobs import input_fingerprint
 from paidtrail.sources import schemas
 from paidtrail.sources.store import publish_version, read_published
 from paidtrail.streaming.runner import (day_column, run_foreach_batch_stream, run_upserting_stream,
-                                        stream_table, upsert_by_keys)
+                                        stream_table)
 
 _ACTIVITY_PATTERNS = ("vk", "ya")
 
@@ -135,24 +135,42 @@ def _leads_of(events: DataFrame) -> DataFrame:
     return events.filter(F.col("kind") == "lead").select(*[f.name for f in schemas.LEADS.fields])
 
 
+# Staged rows are filed under a hash bucket of visitor_id, so a batch reads
+# back only the buckets of the visitors it touched.
+STAGING_BUCKETS = 256
+
+
+def _bucket() -> F.Column:
+    return F.pmod(F.xxhash64("visitor_id"), F.lit(STAGING_BUCKETS)).cast("int")
+
+
 def apply_mart_batch(spark: SparkSession, batch: DataFrame, batch_id: int, location: str) -> None:
     """Stage a batch's rows, recompute its visitors and upsert them into the mart.
 
     Staging writes to a folder named by the batch id with overwrite, so a
-    replayed batch replaces its own rows instead of adding them twice.
+    replayed batch replaces its own rows instead of adding them twice. The
+    history read back is pruned to the touched visitors' buckets (their list
+    has at most ``STAGING_BUCKETS`` values), so a small batch does not scan
+    everything staged before it.
     """
     staged = f"{location}/_staged"
-    batch.write.mode("overwrite").parquet(f"{staged}/batch={batch_id:012d}")
-    history = spark.read.parquet(staged).drop("batch")
-    touched = batch.select("visitor_id").filter(F.col("visitor_id").isNotNull()).distinct()
-    rows = history.join(touched, "visitor_id", "left_semi")
+    keyed = batch.filter(F.col("visitor_id").isNotNull()).withColumn("bucket", _bucket())
+    batch_path = f"{staged}/batch={batch_id:012d}"
+    keyed.write.mode("overwrite").partitionBy("bucket").parquet(batch_path)
+    # Later steps read the staged copy, so the micro-batch source is read once.
+    touched = spark.read.parquet(batch_path).select("visitor_id", "bucket").distinct()
+    buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
+    if not buckets:
+        return
+    history = spark.read.parquet(staged).filter(F.col("bucket").isin(buckets))
+    rows = history.join(touched, ["bucket", "visitor_id"], "left_semi").drop("batch", "bucket")
     fresh = attribute(_visits_of(rows), _leads_of(rows))
     current = read_published(spark, f"{location}/mart")
+    touched_ids = touched.select("visitor_id")
     if current is not None:
-        current = current.join(touched, "visitor_id", "left_anti")
-        merged = current.unionByName(fresh)
+        merged = current.join(touched_ids, "visitor_id", "left_anti").unionByName(fresh)
     else:
-        merged = upsert_by_keys(None, fresh, ["visitor_id"])
+        merged = fresh
     publish_version(merged, f"{location}/mart")
 
 
