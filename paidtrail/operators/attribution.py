@@ -104,7 +104,11 @@ def attribute(visits: DataFrame, leads: DataFrame, grain: str = "timestamp", las
     if grain not in GRAINS:
         raise ValueError(f"grain must be one of {GRAINS}, not {grain!r}")
     winners = winning_visits(visits, last=last, unpaid=unpaid)
-    chosen = credited_leads(winners, leads, grain)
+    return assemble(winners, credited_leads(winners, leads, grain), grain)
+
+
+def assemble(winners: DataFrame, chosen: DataFrame, grain: str = "timestamp") -> DataFrame:
+    """Winning visits with their credited leads, in the visitor mart's layout."""
     out = winners.join(chosen, "visitor_id", "left").select(
         "visitor_id",
         "visit_date",

@@ -8,9 +8,9 @@ running sum per feed, day and UTM key, so intraday corrections and late rows
 add to their day.
 
 The visitor mart has no lookback limit, so it cannot be kept by a windowed
-aggregate. Each micro-batch appends its raw rows to a staging table, recomputes
-the last-paid-click attribution for the visitors the batch touched (over all
-their rows so far) and upserts those visitors into the mart.
+aggregate. Each micro-batch merges its visits and leads into two state
+tables, the mart itself and the leads that can still be credited, and
+recomputes only the visitors it touched.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paidtrail.operators.attribution import attribute
+from paidtrail.operators.attribution import assemble, credited_leads, winning_visits
 from paidtrail.plans.jobs import input_fingerprint
 from paidtrail.sources import schemas
 from paidtrail.sources.store import publish_version, read_published
@@ -135,49 +135,73 @@ def _leads_of(events: DataFrame) -> DataFrame:
     return events.filter(F.col("kind") == "lead").select(*[f.name for f in schemas.LEADS.fields])
 
 
-# Staged rows are filed under a hash bucket of visitor_id, so a batch reads
-# back only the buckets of the visitors it touched.
-STAGING_BUCKETS = 256
+def _winner_rows(mart: DataFrame) -> DataFrame:
+    """Mart rows turned back into the paid visits that won them."""
+    return mart.select("visitor_id", "visit_date", F.lit(None).cast("string").alias("landing_page"),
+                       F.col("utm_source").alias("source"), F.col("utm_medium").alias("medium"),
+                       F.col("utm_campaign").alias("campaign"), F.lit(None).cast("string").alias("content"))
 
 
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("visitor_id"), F.lit(STAGING_BUCKETS)).cast("int")
+def merge_mart_batch(mart: DataFrame | None, open_leads: DataFrame | None,
+                     visits: DataFrame, leads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(mart, open leads) after applying one batch of new visits and leads.
+
+    State per visitor is its mart row (the winning paid visit and its lead)
+    plus the leads that could still be credited. A winner only moves to a
+    later visit (or to a NULL date, which wins for good), so a lead created
+    before the current winner can never qualify again and is dropped from
+    the state; leads of visitors without a paid visit yet are kept. Only the
+    visitors the batch touches are recomputed; the work per batch is a pass
+    over the two state tables, which hold one row per visitor and per open
+    lead, never over the visit history.
+    """
+    visits = visits.filter(F.col("visitor_id").isNotNull())
+    leads = leads.filter(F.col("visitor_id").isNotNull())
+    touched = visits.select("visitor_id").unionByName(leads.select("visitor_id")).distinct()
+    if mart is not None:
+        old_winners = _winner_rows(mart.join(touched, "visitor_id", "left_semi"))
+        visits = visits.unionByName(old_winners)
+    if open_leads is not None:
+        leads = leads.unionByName(open_leads.join(touched, "visitor_id", "left_semi"))
+    leads = leads.distinct()
+    winners = winning_visits(visits)
+    fresh = assemble(winners, credited_leads(winners, leads, "timestamp"), "timestamp")
+    anchor = winners.select("visitor_id", F.col("visit_date").alias("_won_at"), F.lit(True).alias("_paid"))
+    still_open = (leads.join(anchor, "visitor_id", "left")
+                  .filter(F.col("_paid").isNull()
+                          | (F.col("_won_at").isNotNull() & (F.col("created_at") >= F.col("_won_at"))))
+                  .select(*[f.name for f in schemas.LEADS.fields]))
+    if mart is not None:
+        fresh = mart.join(touched, "visitor_id", "left_anti").unionByName(fresh)
+    if open_leads is not None:
+        still_open = open_leads.join(touched, "visitor_id", "left_anti").unionByName(still_open)
+    return fresh, still_open
 
 
 def apply_mart_batch(spark: SparkSession, batch: DataFrame, batch_id: int, location: str) -> None:
-    """Stage a batch's rows, recompute its visitors and upsert them into the mart.
+    """Apply one micro-batch to the published mart and open-lead tables.
 
-    Staging writes to a folder named by the batch id with overwrite, so a
-    replayed batch replaces its own rows instead of adding them twice. The
-    history read back is pruned to the touched visitors' buckets (their list
-    has at most ``STAGING_BUCKETS`` values), so a small batch does not scan
-    everything staged before it.
+    The batch is staged once (overwritten by batch id, so a replay rewrites
+    it rather than adding it twice). Replaying a batch after a failure
+    between the two publishes gives the same state: a winner merged twice is
+    still the same winner, and a lead merged twice is one distinct row.
     """
-    staged = f"{location}/_staged"
-    keyed = batch.filter(F.col("visitor_id").isNotNull()).withColumn("bucket", _bucket())
-    batch_path = f"{staged}/batch={batch_id:012d}"
-    keyed.write.mode("overwrite").partitionBy("bucket").parquet(batch_path)
-    # Later steps read the staged copy, so the micro-batch source is read once.
-    touched = spark.read.parquet(batch_path).select("visitor_id", "bucket").distinct()
-    buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
-    if not buckets:
-        return
-    history = spark.read.parquet(staged).filter(F.col("bucket").isin(buckets))
-    rows = history.join(touched, ["bucket", "visitor_id"], "left_semi").drop("batch", "bucket")
-    fresh = attribute(_visits_of(rows), _leads_of(rows))
-    current = read_published(spark, f"{location}/mart")
-    touched_ids = touched.select("visitor_id")
-    if current is not None:
-        merged = current.join(touched_ids, "visitor_id", "left_anti").unionByName(fresh)
-    else:
-        merged = fresh
-    publish_version(merged, f"{location}/mart")
-
-
-def run_stream_last_paid_click(spark: SparkSession, folder: str) -> DataFrame:
-    events = _as_events(stream_table(spark, folder, "visits"), stream_table(spark, folder, "leads"))
+    staged = f"{location}/_staged/batch={batch_id:012d}"
+    batch.write.mode("overwrite").parquet(staged)
+    rows = spark.read.parquet(staged)
+    mart, open_leads = merge_mart_batch(read_published(spark, f"{location}/mart"),
+                                        read_published(spark, f"{location}/open_leads"),
+                                        _visits_of(rows), _leads_of(rows))
+    publish_version(open_leads, f"{location}/open_leads")
+    publish_version(mart.select(*schemas.VISITOR_MART_COLUMNS), f"{location}/mart")
+
+
+def run_stream_last_paid_click(spark: SparkSession, folder: str,
+                               max_files_per_trigger: int | None = None, run_key: str | None = None) -> DataFrame:
+    events = _as_events(stream_table(spark, folder, "visits", max_files_per_trigger),
+                        stream_table(spark, folder, "leads", max_files_per_trigger))
     location = run_foreach_batch_stream(
-        spark, "last_paid_click", input_fingerprint(spark, folder), events,
+        spark, "last_paid_click", run_key or input_fingerprint(spark, folder), events,
         lambda batch, batch_id, loc: apply_mart_batch(spark, batch, batch_id, loc))
     mart = read_published(spark, f"{location}/mart")
     if mart is None:

@@ -33,7 +33,7 @@ _log = logging.getLogger(__name__)
 
 # Bumped whenever a streaming query's definition changes in a way its old
 # checkpoints cannot resume.
-STATE_LAYOUT = "v3"
+STATE_LAYOUT = "v5"
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 

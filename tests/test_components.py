@@ -196,3 +196,17 @@ def test_hot_key_list_is_bounded(spark, odd_dir):
     assert len(rows) == 3
     heaviest = visits.groupBy("visitor_id").count().orderBy(F.col("count").desc()).first().visitor_id
     assert heaviest in {r.visitor_id for r in rows}
+
+
+def test_streaming_mart_over_many_batches(spark, odd_dir, scratch_dir):
+    # The odd tables split by a hash into four files each, so visits and leads
+    # of one visitor arrive in different batches and out of time order.
+    folder = os.path.join(scratch_dir, "split")
+    for name, reader in (("visits", read_visits), ("leads", read_leads)):
+        df = reader(spark, odd_dir)
+        (df.withColumn("part", F.pmod(F.xxhash64(*df.columns), F.lit(4)))
+         .repartition(4, "part").drop("part")
+         .write.parquet(os.path.join(folder, f"{name}.parquet")))
+    got = bag(streaming.run_stream_last_paid_click(spark, folder, max_files_per_trigger=1, run_key="split"))
+    expected = bag(marts.last_paid_click_mart(read_visits(spark, odd_dir), read_leads(spark, odd_dir)))
+    assert not bag_difference(got, expected)
