@@ -49,6 +49,7 @@ REPORTS: dict[str, Job] = {
     "unit_economics_by_day_source": economics.run_unit_economics_by_day_source,
     "conversion_rates_by_source": economics.run_conversion_rates_by_source,
     "cumulative_spend_revenue_by_day": economics.run_cumulative_spend_revenue_by_day,
+    "network_weekly_economics": economics.run_network_weekly_economics,
     "unattributed_spend": economics.run_unattributed_spend,
     "spend_reconciliation_by_source": economics.run_spend_reconciliation_by_source,
     # audits

@@ -12,7 +12,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paidtrail.functions.columns import PURCHASE_REASON_LOWER, day, month_start
+from paidtrail.functions.columns import (PURCHASE_REASON_LOWER, day, month_start, ratio_or_zero,
+                                         rounded_ratio, week_start)
 from paidtrail.operators.attribution import attribute
 from paidtrail.operators.rollup import campaign_rollup, conversion, group_sums, unit_economics
 from paidtrail.operators.spend import consolidate_spend, tag_feeds
@@ -42,6 +43,29 @@ def conversion_rates_by_source(rollup: DataFrame) -> DataFrame:
     return conversion(sums, ["utm_source", "visitors", "leads", "purchases"])
 
 
+def network_weekly_economics(rollup: DataFrame) -> DataFrame:
+    """Per reported ad network and Monday-based week: spend, attributed funnel,
+    cost per lead, ROI and the spend change against the network's previous
+    week with spend rows (NULL for its first week or a zero previous spend).
+
+    The week-over-week window is partitioned by network over weekly rows,
+    so it holds one row per week, whatever the traffic.
+    """
+    reported = rollup.filter(F.col("utm_source").isin(*REPORTED_SOURCES))
+    weekly = group_sums(reported.withColumn("week_start", week_start("visit_date")), ["week_start", "utm_source"])
+    # Visitors whose winning click has no date form a NULL week; it has no
+    # previous week and is no other week's previous one.
+    previous = Window.partitionBy("utm_source").orderBy(F.col("week_start").asc_nulls_last())
+    previous_cost = F.when(F.col("week_start").isNotNull(), F.lag("cost").over(previous))
+    return (weekly.withColumn("previous_cost", previous_cost)
+            .select("week_start", "utm_source", "cost", "visitors", "leads", "purchases", "revenue",
+                    ratio_or_zero("cost", "leads").alias("cpl"),
+                    ratio_or_zero(F.col("revenue") - F.col("cost"), "cost", scale_by=100).alias("roi"),
+                    rounded_ratio(F.col("cost") - F.col("previous_cost"), "previous_cost", scale_by=100)
+                    .alias("cost_change_pct"))
+            .orderBy("utm_source", F.col("week_start").asc_nulls_last()))
+
+
 def cumulative_spend_revenue_by_day(mart: DataFrame, ads: Mapping[str, DataFrame]) -> DataFrame:
     """Daily spend and attributed revenue with running totals.
 
@@ -112,6 +136,10 @@ def run_conversion_rates_by_source(spark: SparkSession, folder: str) -> DataFram
     return conversion_rates_by_source(_day_rollup(spark, folder))
 
 
+def run_network_weekly_economics(spark: SparkSession, folder: str) -> DataFrame:
+    return network_weekly_economics(_day_rollup(spark, folder))
+
+
 def run_cumulative_spend_revenue_by_day(spark: SparkSession, folder: str) -> DataFrame:
     t = MarketingTables.load(spark, folder)
     return cumulative_spend_revenue_by_day(last_paid_click_mart(t.visits, t.leads), t.ads)
