@@ -45,3 +45,13 @@ def test_attribution_windows_are_partitioned(spark, small_dir):
         plan = physical_plan(REPORTS[name](spark, small_dir))
         for window in re.findall(r"Window \[.*", plan):
             assert "visitor_id" in window, f"{name}: {window[:200]}"
+
+
+def test_winners_are_aggregated_once(spark, small_dir):
+    from paidtrail.operators.attribution import attribute
+    from paidtrail.sources.tables import read_leads, read_visits
+    df = attribute(read_visits(spark, small_dir), read_leads(spark, small_dir))
+    df.collect()
+    plan = physical_plan(df)
+    final = plan.split("Initial Plan")[0]
+    assert "ReusedExchange" in final
