@@ -72,14 +72,18 @@ def group_sums(rollup: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.sum("revenue").cast("long").alias("revenue"))
 
 
-def unit_economics(rollup: DataFrame, keys: Sequence[str]) -> DataFrame:
+def unit_economics(rollup: DataFrame, keys: Sequence[str], missing_revenue_as_zero: bool = False) -> DataFrame:
     """Cost per visitor, lead and purchase and ROI per group, two exact places.
 
     cpu = cost / visitors, cpl = cost / leads, cppu = cost / purchases,
     roi = 100 * (revenue - cost) / cost; 0 when a denominator is 0 or the
-    result is undefined (no revenue at all).
+    result is undefined. A group without any revenue has an undefined ROI
+    (reported 0) unless ``missing_revenue_as_zero``, which counts its
+    revenue as 0 and so reports -100 for a group with spend.
     """
     sums = group_sums(rollup, keys)
+    if missing_revenue_as_zero:
+        sums = sums.withColumn("revenue", F.coalesce(F.col("revenue"), F.lit(0)).cast("long"))
     return sums.select(
         *keys,
         ratio_or_zero("cost", "visitors").alias("cpu"),

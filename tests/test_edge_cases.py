@@ -158,3 +158,13 @@ def test_filtering_reported_sources_after_ranking(spark):
     rollup = dashboard.day_grain_rollup(visits, leads, ads)
     assert dashboard.unit_economics_by_source(rollup).count() == 0
     assert rollup.filter(F.col("utm_source") == "telegram").first().leads_count == 1
+
+
+def test_roi_reading_for_groups_without_revenue(spark):
+    from paidtrail.operators.rollup import unit_economics
+    rollup = spark.createDataFrame(
+        [(dt.date(2024, 3, 1), "vk", "cpc", "x", 40, 1, 0, 0, None)],
+        "visit_date date, utm_source string, utm_medium string, utm_campaign string, total_cost long, "
+        "visitors_count long, leads_count long, purchases_count long, revenue long")
+    assert unit_economics(rollup, ["utm_source"]).first().roi == D("0.00")
+    assert unit_economics(rollup, ["utm_source"], missing_revenue_as_zero=True).first().roi == D("-100.00")
