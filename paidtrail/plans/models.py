@@ -73,14 +73,16 @@ def propensity_pipeline() -> Pipeline:
     ])
 
 
-def lead_purchase_propensity(visits: DataFrame, leads: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(scores, quality): a purchase score in [0, 1] per lead, and hold-out AUC.
+def lead_purchase_propensity(features: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(scores, quality) from ``lead_features``: a purchase score in [0, 1]
+    per lead, and the hold-out AUC.
 
     The model is fitted on closed leads outside the hold-out set; quality is
-    the area under the ROC curve on the held-out closed leads.
+    the area under the ROC curve on the held-out closed leads. Fitting and
+    scoring pass over ``features`` several times, so pass a stored table
+    rather than the raw-table plan.
     """
-    spark = visits.sparkSession
-    features = lead_features(visits, leads)
+    spark = features.sparkSession
     labelled = features.filter(F.col("label").isNotNull())
     model = propensity_pipeline().fit(labelled.filter(~F.col("held_out")))
     held = model.transform(labelled.filter(F.col("held_out")))
@@ -93,7 +95,9 @@ def lead_purchase_propensity(visits: DataFrame, leads: DataFrame) -> tuple[DataF
 
 
 def run_lead_purchase_propensity(spark: SparkSession, folder: str) -> DataFrame:
-    scores, quality = lead_purchase_propensity(read_visits(spark, folder), read_leads(spark, folder))
+    features = write_table(lead_features(read_visits(spark, folder), read_leads(spark, folder)),
+                           "lead_purchase_features")
+    scores, quality = lead_purchase_propensity(features)
     write_table(quality, "lead_purchase_propensity_quality")
     return write_table(scores, "lead_purchase_propensity")
 
@@ -121,15 +125,16 @@ def _forecaster() -> Pipeline:
     ])
 
 
-def daily_visitors_forecast(visits: DataFrame, days: int = FORECAST_DAYS) -> tuple[DataFrame, DataFrame]:
-    """(forecast, quality): distinct paid visitors for the days after the data ends.
+def daily_visitors_forecast(daily: DataFrame, days: int = FORECAST_DAYS) -> tuple[DataFrame, DataFrame]:
+    """(forecast, quality) from ``daily_paid_visitors``: distinct paid
+    visitors for the days after the data ends.
 
     Trend plus weekday effects, fitted by linear regression on the daily
     history. Quality is the mean absolute error of a model fitted without
-    the last ``days`` days of history, measured on those days.
+    the last ``days`` days of history, measured on those days. The history
+    is read several times, so pass a stored table (one row per day).
     """
-    spark = visits.sparkSession
-    daily = daily_paid_visitors(visits)
+    spark = daily.sparkSession
     first = daily.agg(F.min("day")).scalar()  # one-value subqueries
     last = daily.agg(F.max("day")).scalar()
     history = _calendar_features(daily, first)
@@ -151,6 +156,7 @@ def daily_visitors_forecast(visits: DataFrame, days: int = FORECAST_DAYS) -> tup
 
 
 def run_daily_visitors_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    forecast, quality = daily_visitors_forecast(read_visits(spark, folder))
+    daily = write_table(daily_paid_visitors(read_visits(spark, folder)), "daily_paid_visitors")
+    forecast, quality = daily_visitors_forecast(daily)
     write_table(quality, "daily_visitors_forecast_quality")
     return write_table(forecast, "daily_visitors_forecast").orderBy("day")

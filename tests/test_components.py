@@ -169,12 +169,12 @@ def test_markov_credit_sums_to_conversions(spark, small_dir):
 
 def test_models_fill_every_row(spark, small_dir):
     visits, leads = read_visits(spark, small_dir), read_leads(spark, small_dir)
-    scores, quality = models.lead_purchase_propensity(visits, leads)
+    scores, quality = models.lead_purchase_propensity(models.lead_features(visits, leads))
     got = scores.collect()
     assert len(got) == leads.select("lead_id").distinct().count()
     assert all(0.0 <= r.purchase_score <= 1.0 for r in got)
     assert quality.first().metric == "area_under_roc"
-    forecast, _ = models.daily_visitors_forecast(visits)
+    forecast, _ = models.daily_visitors_forecast(models.daily_paid_visitors(visits))
     days = [r.day for r in forecast.collect()]
     last = visits.agg(F.max(F.to_date("visit_date"))).first()[0]
     assert len(days) == 14 and days[0] > last and all(r.forecast_visitors >= 0 for r in forecast.collect())
