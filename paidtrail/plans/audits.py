@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paidtrail.functions.columns import (PURCHASE_REASON, WON_STATUS, day, day_of_week,
@@ -183,6 +183,61 @@ def spend_by_feed_daily(ads: Mapping[str, DataFrame]) -> DataFrame:
             .orderBy("feed", "campaign_date"))
 
 
+# Spend anomaly rule: a day is compared with the same ad's spend on the
+# calendar days of the preceding week that have a spend, if there are at least
+# three of them; it is flagged when it differs from their mean by more than
+# three standard deviations and by more than half the mean.
+SPEND_BASELINE_DAYS = 7
+SPEND_MIN_BASELINE_DAYS = 3
+SPEND_SPREAD_FACTOR = 3.0
+SPEND_MIN_RELATIVE_CHANGE = 0.5
+
+
+def spend_anomalies_by_ad(ads: Mapping[str, DataFrame],
+                          baseline_days: int = SPEND_BASELINE_DAYS,
+                          min_baseline_days: int = SPEND_MIN_BASELINE_DAYS,
+                          spread_factor: float = SPEND_SPREAD_FACTOR,
+                          min_relative_change: float = SPEND_MIN_RELATIVE_CHANGE) -> DataFrame:
+    """Days on which an ad's spend breaks sharply from its own recent days.
+
+    Catches feed errors (a doubled upload, a missing day reported as zero) and
+    refunds. Each feed's rows are summed per ad and day first (intraday
+    corrections add up; a day whose amounts are all NULL has no spend and is
+    neither flagged nor part of a baseline). The baseline is a range window
+    over the ad's day numbers, so gaps in the calendar shorten it rather than
+    reaching further back. The test squares both sides (n = baseline days,
+    S and Q the sum and sum of squares of their spends, x the day's spend):
+    ``(n*x - S)^2 > factor^2 * (n*Q - S^2)`` and ``|n*x - S| > change * |S|``,
+    so no square root or division decides a flag.
+
+    Scale: the per-day sums are combined map-side; the window is partitioned
+    by (feed, ad_id) and holds at most one row per calendar day of that ad,
+    whatever the raw row count of a heavy ad.
+    """
+    per_day = (tag_feeds({name: df.select("ad_id", "campaign_date", "daily_spent") for name, df in ads.items()})
+               .groupBy("feed", "ad_id", day("campaign_date").alias("campaign_date"))
+               .agg(F.sum("daily_spent").alias("daily_spent"), F.count(F.lit(1)).alias("entries")))
+    spent = F.col("daily_spent").cast("double")
+    recent = (Window.partitionBy("feed", "ad_id").orderBy(F.unix_date("campaign_date"))
+              .rangeBetween(-baseline_days, -1))
+    n = F.col("baseline_days").cast("double")
+    s, q = F.col("_sum"), F.col("_sum_sq")
+    gap = n * spent - s
+    spread = n * q - s * s
+    return (per_day
+            .select("*", F.count("daily_spent").over(recent).alias("baseline_days"),
+                    F.sum(spent).over(recent).alias("_sum"),
+                    F.sum(spent * spent).over(recent).alias("_sum_sq"))
+            .filter((F.col("baseline_days") >= min_baseline_days) & F.col("daily_spent").isNotNull()
+                    & (gap * gap > F.lit(spread_factor * spread_factor) * spread)
+                    & (F.abs(gap) > F.lit(min_relative_change) * F.abs(s)))
+            .select("feed", "ad_id", "campaign_date", "daily_spent", "entries", "baseline_days",
+                    (s / n).alias("baseline_mean"),
+                    (F.sqrt(F.greatest(spread, F.lit(0.0))) / n).alias("baseline_stddev"),
+                    (gap / n).alias("deviation"))
+            .orderBy("feed", "ad_id", "campaign_date"))
+
+
 # --------------------------------------------------------------------- traffic
 
 def visits_by_hour_weekday(visits: DataFrame) -> DataFrame:
@@ -284,6 +339,10 @@ def run_spend_by_feed_daily(spark: SparkSession, folder: str) -> DataFrame:
     return spend_by_feed_daily(read_ad_feeds(spark, folder))
 
 
+def run_spend_anomalies_by_ad(spark: SparkSession, folder: str) -> DataFrame:
+    return spend_anomalies_by_ad(read_ad_feeds(spark, folder))
+
+
 def run_visits_by_hour_weekday(spark: SparkSession, folder: str) -> DataFrame:
     return visits_by_hour_weekday(read_visits(spark, folder))
 

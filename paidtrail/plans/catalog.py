@@ -63,6 +63,7 @@ REPORTS: dict[str, Job] = {
     "leads_by_status": audits.run_leads_by_status,
     "leads_by_format": audits.run_leads_by_format,
     "spend_by_feed_daily": audits.run_spend_by_feed_daily,
+    "spend_anomalies_by_ad": audits.run_spend_anomalies_by_ad,
     "visits_by_hour_weekday": audits.run_visits_by_hour_weekday,
     "new_vs_returning_by_day": audits.run_new_vs_returning_by_day,
     "first_visit_cohort_conversion": audits.run_first_visit_cohort_conversion,

@@ -168,3 +168,23 @@ def test_roi_reading_for_groups_without_revenue(spark):
         "visitors_count long, leads_count long, purchases_count long, revenue long")
     assert unit_economics(rollup, ["utm_source"]).first().roi == D("0.00")
     assert unit_economics(rollup, ["utm_source"], missing_revenue_as_zero=True).first().roi == D("-100.00")
+
+
+def test_spend_anomalies_follow_each_ads_own_recent_days(spark):
+    from paidtrail.plans.audits import spend_anomalies_by_ad
+
+    def feed(rows):
+        # (ad_id, day of March 2024, daily_spent); the spend rows are made up.
+        return spark.createDataFrame(
+            [(ad, 1, "made-up campaign", "src", "cpc", "c", "ad", dt.datetime(2024, 3, d, 9), spent)
+             for ad, d, spent in rows], schemas.AD_SPEND)
+
+    vk = feed([(1, 1, 100), (1, 2, 100), (1, 3, 100), (1, 4, 100), (1, 5, 300), (1, 6, 100),
+               (1, 20, 5000),                                    # nothing in the week before
+               (2, 1, 50), (2, 2, 50), (2, 3, 50), (2, 4, 50), (2, 4, -50),  # refund the same day
+               (3, 1, 10), (3, 2, 10), (3, 3, 10), (3, 4, None), (3, 5, 10),
+               (4, 1, 100), (4, 2, 100), (4, 3, 100), (4, 4, 120)])  # too small a change
+    ya = feed([(1, 2, 300), (1, 3, 300), (1, 4, 300), (1, 5, 300)])     # same ad id, other feed
+    got = [tuple(r) for r in spend_anomalies_by_ad({"vk_ads": vk, "ya_ads": ya}).collect()]
+    assert got == [("vk_ads", 1, dt.date(2024, 3, 5), 300, 1, 4, 100.0, 0.0, 200.0),
+                   ("vk_ads", 2, dt.date(2024, 3, 4), 0, 2, 3, 50.0, 0.0, -50.0)]
