@@ -86,6 +86,7 @@ REPORTS: dict[str, Job] = {
     "stream_leads_by_day": streaming.run_stream_leads_by_day,
     "stream_ad_spend_daily": streaming.run_stream_ad_spend_daily,
     "linear_attribution_by_campaign": multitouch.run_linear_attribution_by_campaign,
+    "conversion_path_lengths": multitouch.run_conversion_path_lengths,
     "shapley_channel_attribution": multitouch.run_shapley_channel_attribution,
     "markov_chain_attribution": multitouch.run_markov_chain_attribution,
     "attribution_model_comparison": multitouch.run_attribution_model_comparison,

@@ -188,3 +188,26 @@ def test_spend_anomalies_follow_each_ads_own_recent_days(spark):
     got = [tuple(r) for r in spend_anomalies_by_ad({"vk_ads": vk, "ya_ads": ya}).collect()]
     assert got == [("vk_ads", 1, dt.date(2024, 3, 5), 300, 1, 4, 100.0, 0.0, 200.0),
                    ("vk_ads", 2, dt.date(2024, 3, 4), 0, 2, 3, 50.0, 0.0, -50.0)]
+
+
+def test_conversion_path_lengths_count_paid_clicks_up_to_each_lead(spark):
+    from paidtrail.operators.multitouch import conversion_path_lengths
+    visits = visits_df(spark, [
+        ("a", "2024-03-01 10:00", "vk", "cpc", "x"),
+        ("a", "2024-03-01 11:00", "yandex", "cpc", "x"),
+        ("a", "2024-03-01 11:00", "yandex", "cpc", "x"),       # repeated row counts once
+        ("a", "2024-03-01 11:30", "google", "organic", None),   # not paid
+        ("c", None, "vk", "cpc", "x"),                         # no date: no position
+        ("c", "2024-03-03 10:00", "vk", "cpc", "x"),           # after the lead
+        ("d", "2024-03-01 09:00", "vk", "cpc", "x"),
+        ("d", "2024-03-02 09:00", "vk", "cpc", "y"),
+    ])
+    leads = leads_df(spark, [
+        ("a", "A1", 100, "2024-03-01 11:00", WON, 142),        # same instant as a click: counted
+        ("b", "B1", 70, "2024-03-01 12:00", "lost", 143),      # visitor without visits
+        ("c", "C1", None, "2024-03-02 10:00", WON, 142),
+        ("d", "D1", 50, "2024-03-02 10:00", WON, 142),
+        ("d", "D1", 50, "2024-03-02 10:00", WON, 142),         # copy of a lead
+    ]).unionByName(spark.createDataFrame([("E1", "d", 10, None, WON, 142, "group")], schemas.LEADS))
+    got = [tuple(r) for r in conversion_path_lengths(visits, leads).collect()]
+    assert got == [(0, 2, 1, 0), (2, 2, 2, 150)]
