@@ -210,3 +210,19 @@ def test_streaming_mart_over_many_batches(spark, odd_dir, scratch_dir):
     got = bag(streaming.run_stream_last_paid_click(spark, folder, max_files_per_trigger=1, run_key="split"))
     expected = bag(marts.last_paid_click_mart(read_visits(spark, odd_dir), read_leads(spark, odd_dir)))
     assert not bag_difference(got, expected)
+
+
+def test_model_comparison_job_agrees_with_each_model(spark, odd_dir):
+    from paidtrail.plans import multitouch as comparison
+    visits, leads = read_visits(spark, odd_dir), read_leads(spark, odd_dir)
+    got = {r.channel: r.asDict() for r in comparison.run_attribution_model_comparison(spark, odd_dir).collect()}
+    direct = {r.channel: r.asDict() for r in comparison.attribution_model_comparison(visits, leads).collect()}
+    assert got.keys() == direct.keys() and len(got) > 1
+    for channel, row in direct.items():
+        assert got[channel] == pytest.approx(row)
+    won = marts.last_paid_click_mart(visits, leads).filter(F.col("status_id") == 142)
+    labelled = won.select(F.coalesce(dashboard.source_label("utm_source"), F.lit("(unknown)")).alias("c"))
+    for r in labelled.groupBy("c").count().collect():
+        assert got[r.c]["last_click"] == r["count"]
+    for r in shapley_credit(visits, leads).collect():
+        assert got[r.channel]["shapley"] == pytest.approx(r.conversions)
