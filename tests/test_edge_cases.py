@@ -211,3 +211,29 @@ def test_conversion_path_lengths_count_paid_clicks_up_to_each_lead(spark):
     ]).unionByName(spark.createDataFrame([("E1", "d", 10, None, WON, 142, "group")], schemas.LEADS))
     got = [tuple(r) for r in conversion_path_lengths(visits, leads).collect()]
     assert got == [(0, 2, 1, 0), (2, 2, 2, 150)]
+
+
+def test_position_based_credit_by_touch_position(spark):
+    from paidtrail.operators.multitouch import position_based_credit
+    visits = visits_df(spark, [
+        ("a", "2024-03-01 10:00", "vk", "cpc", "x"),           # first of four
+        ("a", "2024-03-01 11:00", "yandex", "cpc", "x"),
+        ("a", "2024-03-01 11:00", "yandex", "cpc", "x"),       # repeated row counts once
+        ("a", "2024-03-01 12:00", "google-ads", "cpc", "y"),
+        ("a", "2024-03-01 12:00", "bing", "cpc", "y"),         # same instant: smallest source is last
+        ("b", "2024-03-02 09:00", "vk", "cpc", "x"),           # a single touch
+        ("c", "2024-03-01 09:00", "vk", "cpc", "x"),
+        ("c", "2024-03-01 15:00", "yandex", "cpc", "x"),       # last touch in an earlier hour
+    ])
+    leads = leads_df(spark, [
+        ("a", "A1", 100, "2024-03-01 12:00", WON, 142),
+        ("b", "B1", 50, "2024-03-02 10:00", "lost", 143),
+        ("c", "C1", None, "2024-03-01 16:00", "lost", 143),   # two touches: halves
+        ("c", "C2", 20, "2024-03-01 12:00", "lost", 143),     # one touch before it
+    ])
+    got = [tuple(r) for r in position_based_credit(visits, leads).collect()]
+    assert [r[:3] for r in got] == [("vk", "cpc", "x"), ("bing", "cpc", "y"),
+                                    ("google-ads", "cpc", "y"), ("yandex", "cpc", "x")]
+    expected = [(2.9, 0.4, 110.0), (0.4, 0.4, 40.0), (0.1, 0.1, 10.0), (0.6, 0.1, 10.0)]
+    for row, want in zip(got, expected):
+        assert row[3:] == pytest.approx(want)
