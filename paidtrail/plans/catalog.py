@@ -88,6 +88,7 @@ REPORTS: dict[str, Job] = {
     "linear_attribution_by_campaign": multitouch.run_linear_attribution_by_campaign,
     "conversion_path_lengths": multitouch.run_conversion_path_lengths,
     "position_based_attribution_by_campaign": multitouch.run_position_based_attribution_by_campaign,
+    "time_decay_attribution_by_campaign": multitouch.run_time_decay_attribution_by_campaign,
     "shapley_channel_attribution": multitouch.run_shapley_channel_attribution,
     "markov_chain_attribution": multitouch.run_markov_chain_attribution,
     "attribution_model_comparison": multitouch.run_attribution_model_comparison,

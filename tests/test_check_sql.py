@@ -18,6 +18,22 @@ from tests.conftest import data_root
 
 ORACLES = oracle_queries()
 
+# Reports whose doubles come from powers and quotients taken in another order
+# than the SQL takes them; their floats are compared to a relative 1e-9.
+APPROXIMATE = {"time_decay_attribution_by_campaign"}
+
+
+def _split(row):
+    key = tuple((v is None, v) for v in row if not isinstance(v, float))
+    return key, [v for v in row if isinstance(v, float)]
+
+
+def rows_close(spark_rows, sql_rows) -> bool:
+    a = sorted(map(_split, spark_rows), key=lambda kv: kv[0])
+    b = sorted(map(_split, sql_rows), key=lambda kv: kv[0])
+    return [k for k, _ in a] == [k for k, _ in b] and all(
+        x == pytest.approx(y, rel=1e-9) for (_, x), (_, y) in zip(a, b))
+
 
 @pytest.mark.parametrize("folder", ["odd"])
 @pytest.mark.parametrize("name", sorted(ORACLES))
@@ -27,6 +43,9 @@ def test_matches_check_sql(spark, name, folder):
     spark_rows = [tuple(r) for r in df.collect()]
     columns, sql_rows = duckdb_rows(path, ORACLES[name])
     assert list(df.columns) == columns
+    if name in APPROXIMATE:
+        assert rows_close(spark_rows, sql_rows)
+        return
     diff = bag_difference(spark_rows, sql_rows)
     assert not diff, diff
 

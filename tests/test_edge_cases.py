@@ -237,3 +237,25 @@ def test_position_based_credit_by_touch_position(spark):
     expected = [(2.9, 0.4, 110.0), (0.4, 0.4, 40.0), (0.1, 0.1, 10.0), (0.6, 0.1, 10.0)]
     for row, want in zip(got, expected):
         assert row[3:] == pytest.approx(want)
+
+
+def test_time_decay_credit_halves_per_week(spark):
+    from paidtrail.operators.multitouch import time_decay_credit
+    visits = visits_df(spark, [
+        ("a", "2024-03-01 10:00", "vk", "cpc", "x"),           # a week before A1: half weight
+        ("a", "2024-03-08 10:00", "yandex", "cpc", "x"),       # same instant as A1
+        ("a", "2024-03-08 10:00", "yandex", "cpc", "x"),       # repeated row counts once
+        ("a", "2024-03-20 10:00", "bing", "cpc", "z"),         # after A1, same instant as A2
+    ])
+    leads = leads_df(spark, [
+        ("a", "A0", 10, "2024-02-01 10:00", "lost", 143),     # before any touch: no credit
+        ("a", "A1", 300, "2024-03-08 10:00", WON, 142),
+        ("a", "A2", 0, "2024-03-20 10:00", "lost", 143),
+    ])
+    w_vk, w_ya = 2 ** (-19 / 7), 2 ** (-12 / 7)               # A2's weights, days before / 7
+    s = w_vk + w_ya + 1.0
+    got = [tuple(r) for r in time_decay_credit(visits, leads).collect()]
+    assert [r[:3] for r in got] == [("yandex", "cpc", "x"), ("vk", "cpc", "x"), ("bing", "cpc", "z")]
+    expected = [(2 / 3 + w_ya / s, 2 / 3, 200.0), (1 / 3 + w_vk / s, 1 / 3, 100.0), (1 / s, 0.0, 0.0)]
+    for row, want in zip(got, expected):
+        assert row[3:] == pytest.approx(want)

@@ -23,7 +23,8 @@ CORE = ["last_paid_click_top10", "campaign_daily_mart_day_grain", "unit_economic
         "visitors_by_day", "visits_by_source", "campaign_activity_by_day", "sales_funnel",
         "conversion_lag_pairs", "linear_attribution_by_campaign", "shapley_channel_attribution",
         "top_visitors_by_visits", "new_vs_returning_by_day", "first_paid_click_mart",
-        "position_based_attribution_by_campaign", "conversion_path_lengths"]
+        "position_based_attribution_by_campaign", "conversion_path_lengths",
+        "time_decay_attribution_by_campaign"]
 
 
 @pytest.mark.parametrize("name", CORE)
@@ -43,7 +44,7 @@ def test_paid_filter_and_pruning_reach_the_scan(spark, small_dir):
 
 def test_attribution_windows_are_partitioned(spark, small_dir):
     for name in ("last_paid_click_top10", "linear_attribution_by_campaign",
-                 "position_based_attribution_by_campaign"):
+                 "position_based_attribution_by_campaign", "time_decay_attribution_by_campaign"):
         plan = physical_plan(REPORTS[name](spark, small_dir))
         for window in re.findall(r"Window \[.*", plan):
             assert "visitor_id" in window, f"{name}: {window[:200]}"
