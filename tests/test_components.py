@@ -228,3 +228,24 @@ def test_model_comparison_job_agrees_with_each_model(spark, odd_dir):
         assert got[r.channel]["shapley"] == pytest.approx(r.conversions)
     # Both split each won lead with a touch into shares summing to one.
     assert sum(r["position_based"] for r in got.values()) == pytest.approx(sum(r["linear"] for r in got.values()))
+
+
+@pytest.mark.parametrize("model", ["position_based_credit", "time_decay_credit"])
+def test_salted_visitors_give_the_same_credit(spark, odd_dir, model):
+    from paidtrail.operators import multitouch
+    visits, leads = read_visits(spark, odd_dir), read_leads(spark, odd_dir)
+    credit = getattr(multitouch, model)
+
+    def keyed(df):
+        return {tuple(r[:3]): tuple(r[3:]) for r in df.collect()}
+    plain = keyed(credit(visits, leads))
+    spark.conf.set(HOT_KEY_ROWS_CONF, "1")
+    try:
+        salted_df = credit(visits, leads)
+        assert "_paidtrail_salt" in salted_df._jdf.queryExecution().analyzed().toString()
+        salted = keyed(salted_df)
+    finally:
+        spark.conf.unset(HOT_KEY_ROWS_CONF)
+    assert plain.keys() == salted.keys() and len(plain) > 1
+    for key, values in plain.items():
+        assert salted[key] == pytest.approx(values, rel=1e-9)
