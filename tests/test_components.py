@@ -226,8 +226,9 @@ def test_model_comparison_job_agrees_with_each_model(spark, odd_dir):
         assert got[r.c]["last_click"] == r["count"]
     for r in shapley_credit(visits, leads).collect():
         assert got[r.channel]["shapley"] == pytest.approx(r.conversions)
-    # Both split each won lead with a touch into shares summing to one.
-    assert sum(r["position_based"] for r in got.values()) == pytest.approx(sum(r["linear"] for r in got.values()))
+    # These split each won lead with a touch into shares summing to one.
+    for model in ("position_based", "time_decay"):
+        assert sum(r[model] for r in got.values()) == pytest.approx(sum(r["linear"] for r in got.values()))
 
 
 @pytest.mark.parametrize("model", ["position_based_credit", "time_decay_credit"])
