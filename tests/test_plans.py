@@ -24,7 +24,7 @@ CORE = ["last_paid_click_top10", "campaign_daily_mart_day_grain", "unit_economic
         "conversion_lag_pairs", "linear_attribution_by_campaign", "shapley_channel_attribution",
         "top_visitors_by_visits", "new_vs_returning_by_day", "first_paid_click_mart",
         "position_based_attribution_by_campaign", "conversion_path_lengths",
-        "time_decay_attribution_by_campaign"]
+        "time_decay_attribution_by_campaign", "spend_anomalies_by_ad"]
 
 
 @pytest.mark.parametrize("name", CORE)
