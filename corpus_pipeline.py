@@ -14,33 +14,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paidtrail.llm import bpe, leaks, quality, secrets, similar
+from paidtrail.llm.words import bound_batches
 from paidtrail.session import tables_dir
 from paidtrail.sources.tables import table_path
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail a rule of the standard quality policy."""
+    bound_batches(spark)
     return quality.keep(docs)
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-copies."""
+    bound_batches(spark)
     return similar.without_near_copies(docs)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that copy a benchmark item."""
+    bound_batches(spark)
     return leaks.without_leaks(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
 
 
 def secret_redaction(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets in the texts; every document stays."""
+    bound_batches(spark)
     clean = secrets.redacted()
     return docs.withColumns({"text": clean, "n_chars": F.length(clean).cast("bigint")})
 
 
 def tokenisation(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the texts; ``text`` becomes what the tokens decode to."""
+    bound_batches(spark)
     tokenizer = bpe.load_tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], bpe.TOKENIZER_FILE))
     encoded = docs.select("doc_id", "lang", "source", bpe.token_ids(tokenizer).alias("token_ids"))
     return encoded.select("doc_id", bpe.decoded(tokenizer).alias("text"), "lang", "source",

@@ -32,12 +32,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
-from paidtrail.llm.words import text_bytes
-from paidtrail.sources.tables import table_path
+from paidtrail.llm.words import read_texts, text_bytes
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Distinct strings whose tokens a task remembers.
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 100_000
 
 
 # Words of ASCII and accented Latin letters need no normalisation but lower case,
@@ -73,7 +72,7 @@ class ForcedBoundaryEncoder(dict):
         model = config["model"]
         suffix = model["end_of_word_suffix"] or ""
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
-        self._ends_word = BPE(model["vocab"], merges, end_of_word_suffix=suffix)
+        self._ends_word = self.tokenizer.model
         self._inside_word = BPE(model["vocab"], merges)
         self._joined = {pair for token in model["vocab"] for pair in pairwise(token.removesuffix(suffix))}
         self._uncut: set[str] = set()  # characters that no boundary parts from each other
@@ -170,7 +169,7 @@ def run_token_round_trip(spark: SparkSession, folder: str, tokenizer_path: str |
     the environment variable TOKENIZER_DIR names.
     """
     tokenizer = load_tokenizer(spark, tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    docs = spark.read.parquet(table_path(folder, "documents"))
+    docs = read_texts(spark, folder)
     ids = F.col("token_ids")
     return docs.select("doc_id", token_ids(tokenizer).alias("token_ids")).select(
         "doc_id", F.size(ids).cast("bigint").alias("n_tokens"),

@@ -2,12 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paidtrail.session import checkpoint_dir
 
 
+_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def freed_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Delete the shuffle files of each query run inside as it ends; what it made must be checkpointed."""
+    before = spark.conf.get(_CLEANUP_CONF, "false")
+    spark.conf.set(_CLEANUP_CONF, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP_CONF, before)
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(node, root) for every node with an edge; the root is the smallest node it is connected to.
 
@@ -17,6 +34,11 @@ def components(edges: DataFrame) -> DataFrame:
     the session's shared checkpoint folder.
     """
     checkpoint_dir(edges.sparkSession)
+    with freed_shuffles(edges.sparkSession):
+        return _components(edges)
+
+
+def _components(edges: DataFrame) -> DataFrame:
     a, b = edges.columns
     links = edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).filter("a <> b").distinct().checkpoint()
     state = None

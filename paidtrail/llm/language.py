@@ -19,8 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paidtrail.llm.words import text_bytes
-from paidtrail.sources.tables import table_path
+from paidtrail.llm.words import read_texts, text_bytes
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -179,7 +178,7 @@ def run_language_id(spark: SparkSession, folder: str) -> DataFrame:
 
     ``held_out`` marks the fifth of the documents that training never reads.
     """
-    docs = spark.read.parquet(table_path(folder, "documents"))
+    docs = read_texts(spark, folder)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     network = fit(docs.filter(~held_out))
     if network is None:

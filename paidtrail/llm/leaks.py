@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paidtrail.llm.words import NOT_ALPHANUMERIC, Words, chain, hash_words, word_blocks
+from paidtrail.llm.words import NOT_ALPHANUMERIC, Words, chain, hash_words, read_texts, word_blocks
 from paidtrail.sources.tables import table_path
 
 SHINGLE = 5
@@ -178,7 +178,7 @@ def without_leaks(docs: DataFrame, items: DataFrame, text: str = "text") -> Data
 
 def run_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every pair of a document and a benchmark item that it copies."""
-    docs = spark.read.parquet(table_path(folder, "documents"))
+    docs = read_texts(spark, folder)
     found = [docs.select("doc_id", F.inline(leaked_items(part)))
              for part in benchmark_parts(spark.read.parquet(table_path(folder, "benchmark")))]
     out = spark.createDataFrame([], "doc_id bigint, item_id bigint, similarity double, first_word bigint")

@@ -23,8 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paidtrail.llm.words import NOT_ALPHANUMERIC, Words, chain, hash_words, word_blocks
-from paidtrail.sources.tables import table_path
+from paidtrail.llm.words import NOT_ALPHANUMERIC, Words, chain, hash_words, read_texts, word_blocks
 
 CONTAINMENT = 0.8
 
@@ -154,7 +153,7 @@ def license_marks(templates: Sequence[Template], text: str = "text",
 
 def run_license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """License phrases and notices of every document; the score is 1 with a phrase, else the best notice's containment."""
-    docs = spark.read.parquet(table_path(folder, "documents"))
+    docs = read_texts(spark, folder)
     marks = docs.select("doc_id", license_marks(order_templates(docs)).alias("_l")).select("doc_id", "_l.*")
     starts, labels = F.col("places.start"), F.col("places.label")
 

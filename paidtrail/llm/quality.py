@@ -18,8 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paidtrail.llm.words import Words, byte_set, word_blocks
-from paidtrail.sources.tables import table_path
+from paidtrail.llm.words import Words, byte_set, read_texts, word_blocks
 
 MEASUREMENTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words",
                 "n_letters", "n_capitals", "n_marks")
@@ -166,7 +165,7 @@ def ablation(entries: DataFrame, policy: Policy = STANDARD, rules: Sequence[Rule
 
 def run_quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """The quality ledger of every document, with the verdicts of the base and standard policies."""
-    entries = ledger(spark.read.parquet(table_path(folder, "documents")))
+    entries = ledger(read_texts(spark, folder))
     rejected = fails(BASE, F.col("failures"))
     return entries.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

@@ -31,8 +31,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paidtrail.llm.words import Words, blocks, text_bytes
-from paidtrail.sources.tables import table_path
+from paidtrail.llm.words import Words, blocks, read_texts, slices, text_bytes
 
 WINDOW = 20
 ANCHOR = 10
@@ -70,7 +69,7 @@ def _joined(parts: list[np.ndarray], kind: type) -> np.ndarray:
 def _probe(buckets: int):
     """Per batch and bucket, the hashes of all rolling windows, each once a part; bit 0: a block, bit 1: repeated."""
     def probe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             texts, part, entries = text_bytes(batch.column(1)), batch.column(0).to_numpy().astype(np.uint64), []
             for low, high in blocks(texts):
                 words = Words(texts[low:high])
@@ -190,5 +189,5 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
 def run_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document are repeats of earlier passages, and a digest of what is kept."""
-    cleaned = without_repeats(spark.read.parquet(table_path(folder, "documents")))
+    cleaned = without_repeats(read_texts(spark, folder))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

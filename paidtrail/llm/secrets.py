@@ -26,8 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paidtrail.llm.words import blocks, text_bytes
-from paidtrail.sources.tables import table_path
+from paidtrail.llm.words import blocks, read_texts, text_bytes
 
 
 @dataclass(frozen=True)
@@ -229,7 +228,7 @@ def _listed(spans: Column) -> Column:
 
 def run_secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every document: counts per base kind and all spans as ``kind:start:end``."""
-    docs = spark.read.parquet(table_path(folder, "documents"))
+    docs = read_texts(spark, folder)
     spans = F.col("spans")
 
     def count(kind: str) -> Column:

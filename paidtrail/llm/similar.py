@@ -32,9 +32,8 @@ from pyspark.sql import functions as F
 
 from paidtrail.llm.graph import components
 from paidtrail.llm.repeats import _by_bucket, _joined, _packed
-from paidtrail.llm.words import Words, blocks, chain, scramble, text_bytes
+from paidtrail.llm.words import Words, blocks, chain, read_texts, scramble, slices, text_bytes
 from paidtrail.session import checkpoint_dir
-from paidtrail.sources.tables import table_path
 
 #: N-grams that the texts of one group hold together; a longer text forms a group of its own.
 GROUP_NGRAMS = 200_000
@@ -70,7 +69,7 @@ def set_keys(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def _describe(size: int):
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             texts = text_bytes(batch.column(1))
             parts = [(counts, *set_keys(hashes, counts)) for low, high in blocks(texts)
                      for hashes, counts in [ngram_sets(texts[low:high], size)]]
@@ -130,7 +129,7 @@ class Scheme:
 def _sign(size: int, percent: int, buckets: int):
     """Per batch and bucket: signatures, each with its smallest document, and links of the others to that one."""
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             texts, ids, seen = text_bytes(batch.column(1)), batch.column(0).to_numpy(), set()
             signatures, docs = [], []
             for low, high in blocks(texts):
@@ -140,7 +139,7 @@ def _sign(size: int, percent: int, buckets: int):
                     new[i] = key not in seen  # equal sets are known to be linked
                     seen.add(key)
                 hashes, counts = hashes[np.repeat(new, counts)], np.where(new, counts, 0)
-                signature, owner = Scheme(percent, int(counts.max())).signatures(hashes, counts)
+                signature, owner = Scheme(percent, max(1, int(counts.max()))).signatures(hashes, counts)
                 signatures.append(signature)
                 docs.append(ids[low + owner])
             signature, doc = _joined(signatures, np.uint64), _joined(docs, np.int64)
@@ -293,4 +292,4 @@ def without_near_copies(docs: DataFrame, size: int = 5, percent: int = 80, key:
 
 def run_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The component of every document, linked at nine tenths of the three-word shingles."""
-    return near_copies(spark.read.parquet(table_path(folder, "documents")), size=3, percent=90)
+    return near_copies(read_texts(spark, folder), size=3, percent=90)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paidtrail.llm.words import NOT_ALPHANUMERIC, Words, blocks, text_bytes
+from paidtrail.llm.words import NOT_ALPHANUMERIC, Words, blocks, read_texts, text_bytes
 from paidtrail.sources.tables import table_path
 
 SAMPLE_TOXIC = 500
@@ -191,7 +191,7 @@ def run_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
     ``held_out`` marks the third of the documents whose labels training never reads.
     """
-    docs = spark.read.parquet(table_path(folder, "documents"))
+    docs = read_texts(spark, folder)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     labels = spark.read.parquet(table_path(folder, "labels")).select("doc_id", "toxic")
     field = fit(docs.filter(~held_out).select("doc_id", "text").join(labels, "doc_id"))

@@ -11,19 +11,41 @@ Hashes are the same on every machine, so they can be shuffled and joined.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from paidtrail.sources.tables import table_path
 
 BLOCK_BYTES = 1 << 18
 
+BATCH_ROWS_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_ROWS = 2_000
+
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _BASE = 0xD6E8FEB86659FD93
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
 
+def read_texts(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
+    """Read a table of texts in a session whose batches suit them."""
+    bound_batches(spark)
+    return spark.read.parquet(table_path(folder, table))
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Hand texts to Python by ``BATCH_ROWS`` at most, since a batch is held in memory on both sides.
+
+    Spark's own default suits rows of numbers. The setting is read when a query
+    runs, so it stays for the session.
+    """
+    if int(spark.conf.get(BATCH_ROWS_CONF)) > BATCH_ROWS:
+        spark.conf.set(BATCH_ROWS_CONF, str(BATCH_ROWS))
+
+
 def byte_set(members: bytes) -> np.ndarray:
     table = np.zeros(256, bool)
     table[list(members)] = True
@@ -172,6 +194,14 @@ def blocks(texts: list[bytes], block_bytes: int = BLOCK_BYTES) -> Iterator[tuple
         yield low, len(texts)
 
 
+def slices(batches: Iterable[pa.RecordBatch], most_bytes: int = 1 << 24) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about ``most_bytes``, or one row."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * most_bytes // max(1, batch.nbytes))
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def word_blocks(column: pa.Array, separators: np.ndarray = WHITESPACE, fold_case: bool = False) -> Iterator[Words]:
     """The words of a text column, block by block, in row order."""
     texts = text_bytes(column)
