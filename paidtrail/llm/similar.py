@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from paidtrail.llm.graph import components
 from paidtrail.llm.repeats import _by_bucket, _joined, _packed
 from paidtrail.llm.words import Words, blocks, chain, read_texts, scramble, slices, text_bytes
+from paidtrail.operators.skew import salted_join
 from paidtrail.session import checkpoint_dir
 
 #: N-grams that the texts of one group hold together; a longer text forms a group of its own.
@@ -261,7 +262,8 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "d
     described = texts.mapInArrow(_describe(size), "doc bigint, n bigint, one bigint, two bigint").checkpoint()
     filled = described.filter("n > 0")
     classes = filled.groupBy("one", "two").agg(F.min("doc").alias("class"), F.first("n").alias("n"))
-    classed = filled.join(classes.drop("n"), ["one", "two"]).select("doc", "class").distinct()
+    # One set may belong to a large share of all documents, so that join is salted.
+    classed = salted_join(filled.drop("n"), classes.drop("n"), ["one", "two"], ["doc"]).select("doc", "class").distinct()
 
     near = (texts.mapInArrow(_sign(size, percent, buckets), "bucket int, signatures binary, docs binary, others binary")
             .repartitionById(buckets, "bucket").mapInArrow(_meet, "a bigint, b bigint").distinct())
