@@ -6,9 +6,9 @@ salted join here finds such hot keys first and spreads their rows over
 ``salts`` sub-keys, replicating the matching rows of the other side once per
 sub-key. Cold keys keep salt 0 and are joined exactly as before.
 
-The hot-key list is bounded by construction (at most ``max_hot_keys`` keys, the
-heaviest first), so broadcasting it is safe at any input size; keys above the
-threshold that miss the list are still joined correctly, only without salting.
+A key is hot if it holds at least one part in ``hotKeyParts`` of all rows. No more
+than that many keys can, so broadcasting their list is safe at any input size,
+and every hot key is on it.
 """
 
 from __future__ import annotations
@@ -18,13 +18,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HOT_KEY_ROWS_CONF = "spark.paidtrail.skew.hotKeyRows"
+HOT_KEY_PARTS_CONF = "spark.paidtrail.skew.hotKeyParts"
 SALTS_CONF = "spark.paidtrail.skew.salts"
-MAX_HOT_KEYS_CONF = "spark.paidtrail.skew.maxHotKeys"
 
-DEFAULT_HOT_KEY_ROWS = 100_000
+DEFAULT_HOT_KEY_PARTS = 1_000
 DEFAULT_SALTS = 32
-DEFAULT_MAX_HOT_KEYS = 10_000
 
 _SALT = "_paidtrail_salt"
 _HOT = "_paidtrail_hot"
@@ -35,30 +33,22 @@ def _conf_int(df: DataFrame, key: str, default: int) -> int:
     return int(value) if value else default
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int | None = None,
-             max_keys: int | None = None) -> DataFrame:
-    """Keys holding at least ``min_rows`` rows, the heaviest ``max_keys`` of them.
+def hot_keys(df: DataFrame, keys: Sequence[str], parts: int | None = None) -> DataFrame:
+    """Keys (without NULLs) that hold at least one part in ``parts`` of the rows.
 
     The count is a partial (map-side) aggregation, so computing it is itself
     skew-proof.
     """
-    min_rows = min_rows if min_rows is not None else _conf_int(df, HOT_KEY_ROWS_CONF, DEFAULT_HOT_KEY_ROWS)
-    max_keys = max_keys if max_keys is not None else _conf_int(df, MAX_HOT_KEYS_CONF, DEFAULT_MAX_HOT_KEYS)
-    not_null = None
-    for k in keys:
-        c = F.col(k).isNotNull()
-        not_null = c if not_null is None else (not_null & c)
-    return (df.filter(not_null).groupBy(*keys).count()
-            .filter(F.col("count") >= F.lit(min_rows))
-            .orderBy(F.col("count").desc())
-            .limit(max_keys)
-            .select(*keys))
+    parts = parts if parts is not None else _conf_int(df, HOT_KEY_PARTS_CONF, DEFAULT_HOT_KEY_PARTS)
+    counts = df.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias(_HOT))
+    total = counts.agg(F.sum(_HOT)).scalar()  # a one-value subquery
+    return counts.filter(F.col(_HOT) * F.lit(parts) >= total).select(*keys)
 
 
 def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str],
                 salt_by: Sequence[str | Column], salts: int | None = None,
-                min_rows: int | None = None) -> DataFrame:
-    """Inner equi-join of ``many`` and ``few`` on ``keys`` with hot keys salted.
+                parts: int | None = None, how: str = "inner") -> DataFrame:
+    """Equi-join (``inner`` or ``left``) of ``many`` and ``few`` on ``keys`` with hot keys salted.
 
     ``many`` is the side whose keys may be hot; its hot rows get a salt from a
     hash of ``salt_by`` (columns that vary within a key). ``few`` is the side
@@ -66,7 +56,7 @@ def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str],
     names other than the keys must not clash.
     """
     salts = salts if salts is not None else _conf_int(many, SALTS_CONF, DEFAULT_SALTS)
-    hot = F.broadcast(hot_keys(many, keys, min_rows).withColumn(_HOT, F.lit(True)))
+    hot = F.broadcast(hot_keys(many, keys, parts).withColumn(_HOT, F.lit(True)))
     salt_cols = [F.col(c) if isinstance(c, str) else c for c in salt_by]
     many_salted = (many.join(hot, list(keys), "left")
                    .withColumn(_SALT, F.when(F.col(_HOT), F.pmod(F.xxhash64(*salt_cols), F.lit(salts)))
@@ -76,4 +66,4 @@ def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str],
                   .withColumn(_SALT, F.explode(F.when(F.col(_HOT), F.sequence(F.lit(0), F.lit(salts - 1)))
                                                .otherwise(F.array(F.lit(0)))))
                   .drop(_HOT))
-    return many_salted.join(few_salted, [*keys, _SALT], "inner").drop(_SALT)
+    return many_salted.join(few_salted, [*keys, _SALT], how).drop(_SALT)

@@ -9,6 +9,7 @@ to a metrics table next to its output.
 from __future__ import annotations
 
 import logging
+from datetime import date
 
 from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -19,7 +20,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paidtrail.functions.columns import LOST_STATUS, WON_STATUS, is_paid
+from paidtrail.functions.columns import LOST_STATUS, WON_STATUS, day, is_paid
 from paidtrail.operators.history import visits_before_leads
 from paidtrail.sources.store import write_table
 from paidtrail.sources.tables import read_leads, read_visits
@@ -125,13 +126,15 @@ def _forecaster() -> Pipeline:
     ])
 
 
-def daily_visitors_forecast(daily: DataFrame, days: int = FORECAST_DAYS) -> tuple[DataFrame, DataFrame]:
+def daily_visitors_forecast(daily: DataFrame, days: int = FORECAST_DAYS,
+                            last_day: date | None = None) -> tuple[DataFrame, DataFrame]:
     """(forecast, quality) from ``daily_paid_visitors``: distinct paid
-    visitors for the days after the data ends.
+    visitors for the days after ``last_day``, or after the last paid day.
 
     Trend plus weekday effects, fitted by linear regression on the daily
     history. Quality is the mean absolute error of a model fitted without
-    the last ``days`` days of history, measured on those days. The history
+    the last ``days`` days of history, measured on those days; it is NULL where
+    nothing is left to fit. The history
     is read several times, so pass a stored table (one row per day).
     """
     spark = daily.sparkSession
@@ -139,12 +142,13 @@ def daily_visitors_forecast(daily: DataFrame, days: int = FORECAST_DAYS) -> tupl
     last = daily.agg(F.max("day")).scalar()
     history = _calendar_features(daily, first)
     cutoff = F.date_sub(last, days)
-    backtest = _forecaster().fit(history.filter(F.col("day") <= cutoff))
-    scored = backtest.transform(history.filter(F.col("day") > cutoff))
-    mae = scored.agg(F.avg(F.abs(F.col("prediction") - F.col("visitors")))).first()[0]
+    earlier, mae = history.filter(F.col("day") <= cutoff), None
+    if not earlier.isEmpty():
+        scored = _forecaster().fit(earlier).transform(history.filter(F.col("day") > cutoff))
+        mae = scored.agg(F.avg(F.abs(F.col("prediction") - F.col("visitors")))).first()[0]
     _log.info("daily paid visitors: back-test MAE %s over the last %d days", mae, days)
     model = _forecaster().fit(history)
-    ends = daily.agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    ends = daily.agg(F.min("day").alias("first"), F.coalesce(F.lit(last_day).cast("date"), F.max("day")).alias("last"))
     future = ends.select("first", F.explode(F.sequence(F.date_add("last", 1), F.date_add("last", days)))
                          .alias("day"))
     forecast = (model.transform(_calendar_features(future, F.col("first")))
@@ -156,7 +160,9 @@ def daily_visitors_forecast(daily: DataFrame, days: int = FORECAST_DAYS) -> tupl
 
 
 def run_daily_visitors_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    daily = write_table(daily_paid_visitors(read_visits(spark, folder)), "daily_paid_visitors")
-    forecast, quality = daily_visitors_forecast(daily)
+    visits = read_visits(spark, folder)
+    daily = write_table(daily_paid_visitors(visits), "daily_paid_visitors")
+    last_day = visits.agg(F.max(day("visit_date"))).first()[0]
+    forecast, quality = daily_visitors_forecast(daily, last_day=last_day)
     write_table(quality, "daily_visitors_forecast_quality")
     return write_table(forecast, "daily_visitors_forecast").orderBy("day")

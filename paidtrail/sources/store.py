@@ -46,10 +46,13 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 
 def file_statuses(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
-    """(path, size, modification time) of every file directly under ``path``."""
+    """(path, size, modification time) of every file under ``path``, nested folders included."""
     fs, hpath = _hadoop_fs(spark, path)
-    return [(str(s.getPath()), int(s.getLen()), int(s.getModificationTime()))
-            for s in fs.listStatus(hpath)]
+    files, out = fs.listFiles(hpath, True), []
+    while files.hasNext():
+        s = files.next()
+        out.append((str(s.getPath()), int(s.getLen()), int(s.getModificationTime())))
+    return sorted(out)
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:

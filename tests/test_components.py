@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from paidtrail.operators.attribution import attribute
 from paidtrail.operators.multitouch import markov_credit, shapley_credit, channel_touches, conversions
-from paidtrail.operators.skew import HOT_KEY_ROWS_CONF
+from paidtrail.operators.skew import HOT_KEY_PARTS_CONF
 from paidtrail.plans import dashboard, jobs, marts, models, sketches
 from paidtrail.sources import schemas
 from paidtrail.sources.ingest import collapse_repeated_rows, one_row_per_lead, stacked_spend
@@ -30,13 +30,13 @@ def bag(df):
 def test_salted_join_gives_the_same_attribution(spark, odd_dir):
     visits, leads = read_visits(spark, odd_dir), read_leads(spark, odd_dir)
     plain = bag(attribute(visits, leads))
-    spark.conf.set(HOT_KEY_ROWS_CONF, "2")
+    spark.conf.set(HOT_KEY_PARTS_CONF, "1000000000")
     try:
         salted_df = attribute(visits, leads)
         assert "_paidtrail_salt" in salted_df._jdf.queryExecution().analyzed().toString()
         salted = bag(salted_df)
     finally:
-        spark.conf.unset(HOT_KEY_ROWS_CONF)
+        spark.conf.unset(HOT_KEY_PARTS_CONF)
     assert not bag_difference(plain, salted)
 
 
@@ -191,11 +191,35 @@ def test_markov_function_ships_by_value():
 def test_hot_key_list_is_bounded(spark, odd_dir):
     from paidtrail.operators.skew import hot_keys
     visits = read_visits(spark, odd_dir)
-    keys = hot_keys(visits, ["visitor_id"], min_rows=1, max_keys=3)
-    rows = keys.collect()
-    assert len(rows) == 3
-    heaviest = visits.groupBy("visitor_id").count().orderBy(F.col("count").desc()).first().visitor_id
-    assert heaviest in {r.visitor_id for r in rows}
+    keys = {r.visitor_id for r in hot_keys(visits, ["visitor_id"], parts=20).collect()}
+    counts = {r.visitor_id: r["count"] for r in visits.groupBy("visitor_id").count().collect()}
+    assert keys == {v for v, n in counts.items() if 20 * n >= sum(counts.values())} and 0 < len(keys) <= 20
+
+
+def test_salted_left_join_keeps_unmatched_rows(spark):
+    from paidtrail.operators.skew import salted_join
+    many = spark.createDataFrame([(1, i) for i in range(50)] + [(2, 0), (None, 0)], "k int, v int")
+    few = spark.createDataFrame([(1, "a")], "k int, w string")
+    got = salted_join(many, few, ["k"], salt_by=["v"], parts=2, how="left").collect()
+    assert len(got) == 52 and sum(r.w == "a" for r in got) == 50
+
+
+def test_csv_export_reads_back_equal(spark, scratch_dir):
+    from paidtrail.sources.export import read_csv, write_csv
+    texts = [" vk", "vk ", 'say "hi"', "", None, "back\\slash", "two\nlines", "a,b", '"', " "]
+    df = spark.createDataFrame(list(enumerate(texts)), "n int, source string")
+    write_csv(df, f"{scratch_dir}/csv", [F.col("n")])
+    assert [r.source for r in read_csv(spark, f"{scratch_dir}/csv", df.schema).orderBy("n").collect()] == texts
+
+
+def test_forecast_follows_the_last_visit_and_short_history(spark):
+    from datetime import date, timedelta
+    from paidtrail.plans.models import daily_visitors_forecast
+    start = date(2024, 3, 1)
+    daily = spark.createDataFrame([(start + timedelta(i), 5 + i) for i in range(10)], "day date, visitors bigint")
+    forecast, quality = daily_visitors_forecast(daily, last_day=date(2024, 3, 15))
+    assert [r.day for r in forecast.collect()] == [date(2024, 3, 16) + timedelta(i) for i in range(14)]
+    assert quality.first().value is None
 
 
 def test_streaming_mart_over_many_batches(spark, odd_dir, scratch_dir):
@@ -240,13 +264,13 @@ def test_salted_visitors_give_the_same_credit(spark, odd_dir, model):
     def keyed(df):
         return {tuple(r[:3]): tuple(r[3:]) for r in df.collect()}
     plain = keyed(credit(visits, leads))
-    spark.conf.set(HOT_KEY_ROWS_CONF, "1")
+    spark.conf.set(HOT_KEY_PARTS_CONF, "1000000000")
     try:
         salted_df = credit(visits, leads)
         assert "_paidtrail_salt" in salted_df._jdf.queryExecution().analyzed().toString()
         salted = keyed(salted_df)
     finally:
-        spark.conf.unset(HOT_KEY_ROWS_CONF)
+        spark.conf.unset(HOT_KEY_PARTS_CONF)
     assert plain.keys() == salted.keys() and len(plain) > 1
     for key, values in plain.items():
         assert salted[key] == pytest.approx(values, rel=1e-9)
