@@ -9,11 +9,14 @@ All pairs at or above the threshold are found, whatever their number:
    at least. Sets with an equal bucket are joined through the smallest key, and
    what hangs together is a family. N-grams that many documents share do not
    matter: a bucket also holds the document's own ones.
-3. Families are cut into groups of bounded size. A query is checked against a
+3. Documents that merely share a passage can meet in a bucket too. Parity sketches,
+   about a bit for each n-gram, part them: two sketches never differ in more bits
+   than the sets do in n-grams, so no linked pair is parted.
+4. Families are cut into groups of bounded size. A query is checked against a
    group's token union first (how many of its n-grams any member has); only where
    that bound reaches the threshold is the group opened and its members compared.
    Pairs of groups are spread over tasks, so no family lands in one task.
-4. Links between classes are joined to components.
+5. Links between classes are joined to components.
 
 Words are runs of characters other than ASCII white space, A-Z in lower case. A
 text with fewer words than an n-gram has its whole sequence as one; NULL and
@@ -23,7 +26,7 @@ as copies or near-copies of each other like any other rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +41,10 @@ from paidtrail.session import checkpoint_dir
 
 #: N-grams that the texts of one group hold together; a longer text forms a group of its own.
 GROUP_NGRAMS = 200_000
+#: N-grams that the sketches of one group stand for.
+GROUP_SKETCHED = 20_000_000
+#: Rows (of some 50 bytes) up to which the list of texts to compare is sent to every task.
+BROADCAST_ROWS = 500_000
 
 
 def ngram_sets(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -68,16 +75,22 @@ def set_keys(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nda
     return _sums(scramble(hashes), counts), _sums(scramble(hashes ^ np.uint64(0x5851F42D4C957F2D)), counts)
 
 
-def _describe(size: int):
+_DESCRIBED = "doc bigint, n bigint, one bigint, two bigint, band int, smaller binary, larger binary"
+
+
+def _describe(size: int, percent: int):
+    """The size, keys and sketches of each document's set."""
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             texts = text_bytes(batch.column(1))
-            parts = [(counts, *set_keys(hashes, counts)) for low, high in blocks(texts)
-                     for hashes, counts in [ngram_sets(texts[low:high], size)]]
-            counts, one, two = (np.concatenate(column) for column in zip(*parts)) if parts else ([], [], [])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(np.asarray(one, np.uint64).view(np.int64)),
-                 pa.array(np.asarray(two, np.uint64).view(np.int64))], names=["doc", "n", "one", "two"])
+            for low, high in blocks(texts):
+                hashes, counts = ngram_sets(texts[low:high], size)
+                one, two = set_keys(hashes, counts)
+                band, smaller, larger = Scheme(percent, max(1, int(counts.max()))).sketches(hashes, counts)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(low, high - low), pa.array(counts, pa.int64()), pa.array(one.view(np.int64)),
+                     pa.array(two.view(np.int64)), pa.array(band, pa.int32()), pa.array(smaller, pa.binary()),
+                     pa.array(larger, pa.binary())], names=["doc", "n", "one", "two", "band", "smaller", "larger"])
     return describe
 
 
@@ -126,6 +139,24 @@ class Scheme:
             owners.append(of[show])
         return np.concatenate(signatures), np.concatenate(owners)
 
+    def sketches(self, hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, list[bytes], list[bytes]]:
+        """The band of each set, and its parity sketch as the smaller and as the larger one of a pair.
+
+        A bit tells whether an odd number of n-grams fall on it. The sketches of
+        one band are equally long; the larger one of a pair may lie a band higher.
+        """
+        band = np.searchsorted(self.start, counts, side="right") - 1
+        owner, place = np.repeat(np.arange(len(counts)), counts), scramble(hashes ^ np.uint64(0x2545F4914F6CDD1D))
+        sketches = []
+        for own in (band, band - 1):
+            length = np.where(own >= 0, -(-np.array(self.start)[np.maximum(own, 0)] // 64) * 64, 0)
+            end, use = np.cumsum(length), (own >= 0)[owner]
+            at = owner[use]
+            slot = (end - length)[at] + (place[use] % length[at].astype(np.uint64)).astype(np.int64)
+            packed = np.packbits((np.bincount(slot, minlength=length.sum()) & 1).astype(bool)).tobytes()
+            sketches.append([packed[a:b] for a, b in zip(((end - length) // 8).tolist(), (end // 8).tolist())])
+        return band, *sketches
+
 
 def _sign(size: int, percent: int, buckets: int):
     """Per batch and bucket: signatures, each with its smallest document, and links of the others to that one."""
@@ -198,51 +229,109 @@ class TokenGroup:
         return np.bincount(self.owner[place], minlength=len(self.sizes))
 
 
+#: The linked members for a query, given by their numbers in a group.
+Linked = Callable[[int], np.ndarray]
+
+
+def _spanning(ids: np.ndarray, queries: np.ndarray, linked: Linked) -> list[tuple[int, int]]:
+    """Links that join all documents connected through the queries' links."""
+    root = np.arange(len(ids))
+    for q in queries:
+        roots = np.unique(root[np.append(linked(q), q)])
+        if len(roots) > 1:
+            root[np.isin(root, roots)] = roots[0]
+    return [(int(ids[root[i]]), int(ids[i])) for i in np.flatnonzero(root != np.arange(len(ids)))]
+
+
+def _members(left: np.ndarray) -> np.ndarray:
+    """The documents that queries are compared with: the other group, or the only one."""
+    return np.arange(len(left)) if left.all() else np.flatnonzero(~left)
+
+
 def group_links(ids: np.ndarray, sets: list[np.ndarray], left: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links that join all documents connected at the threshold.
 
     ``left`` marks the queries of a pair of groups; if all are marked, a group is compared with itself.
     """
-    inside = bool(left.all())
-    members = np.arange(len(ids)) if inside else np.flatnonzero(~left)
-    if len(ids) < 2 or not len(members) or not left.any():
+    if len(ids) < 2 or not left.any():
         return []
-    group, root = TokenGroup([sets[i] for i in members]), np.arange(len(ids))
-    for q in np.flatnonzero(left):
-        shared = group.overlaps(sets[q], percent, inside)
-        linked = members[(shared > 0) & (100 * shared >= percent * (len(sets[q]) + group.sizes - shared))]
-        roots = np.unique(root[np.append(linked, q)])
-        if len(roots) > 1:
-            root[np.isin(root, roots)] = roots[0]
-    return [(int(ids[root[i]]), int(ids[i])) for i in np.flatnonzero(root != np.arange(len(ids)))]
+    members = _members(left)
+    group = TokenGroup([sets[i] for i in members])
+
+    def linked(q: int) -> np.ndarray:
+        shared = group.overlaps(sets[q], percent, bool(left.all()))
+        return members[(shared > 0) & (100 * shared >= percent * (len(sets[q]) + group.sizes - shared))]
+    return _spanning(ids, np.flatnonzero(left), linked)
+
+
+def sketch_links(ids: np.ndarray, sketched: list[tuple[int, bytes]], left: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Like ``group_links``, for all documents whose sizes and sketches allow a link."""
+    if len(ids) < 2 or not left.any():
+        return []
+    members = _members(left)
+    sizes = np.array([n for n, _ in sketched])
+    bits = np.frombuffer(b"".join(s for _, s in sketched), np.uint64).reshape(len(ids), -1)
+    others, other_sizes = bits[members], sizes[members]
+
+    def linked(q: int) -> np.ndarray:
+        differ = np.bitwise_count(others ^ bits[q]).sum(axis=1, dtype=np.int64)
+        return members[(100 + percent) * differ <= (100 - percent) * (other_sizes + sizes[q])]
+    return _spanning(ids, np.flatnonzero(left), linked)
+
+
+def _text_sets(size: int):
+    def read(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        texts = text_bytes(batch.column("text"))
+        for low, high in blocks(texts):
+            hashes, counts = ngram_sets(texts[low:high], size)
+            yield from np.split(hashes, np.cumsum(counts)[:-1])
+    return read
+
 
+def _sketches(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes]]:
+    return zip(batch.column("n").to_pylist(), batch.column("sketch").to_pylist())
 
-def _compare(size: int, percent: int):
-    """Compare the groups of each (family, i, j); the rows of one stand together."""
+
+def _compare(read: Callable, links_of: Callable, percent: int):
+    """Compare the groups of each (family, band, i, j); the rows of one stand together."""
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, ids, sets, left = None, [], [], []
 
         def close() -> list[tuple[int, int]]:
-            return group_links(np.array(ids), sets, np.array(left, bool), percent) if ids else []
+            return links_of(np.array(ids), sets, np.array(left, bool), percent) if ids else []
 
         for batch in batches:
-            links, texts = [], text_bytes(batch.column("text"))
-            keys = list(zip(*(batch.column(c).to_pylist() for c in ("family", "i", "j"))))
-            docs, own = batch.column("doc").to_pylist(), batch.column("own").to_pylist()
-            for low, high in blocks(texts):
-                hashes, counts = ngram_sets(texts[low:high], size)
-                for row, part in zip(range(low, high), np.split(hashes, np.cumsum(counts)[:-1])):
-                    if keys[row] != key:
-                        links += close()
-                        key, ids, sets, left = keys[row], [], [], []
-                    ids.append(docs[row])
-                    sets.append(part)
-                    left.append(own[row] == key[1])
+            links = []
+            keys = zip(*(batch.column(c).to_pylist() for c in _PAIR))
+            for own_key, doc, own, item in zip(keys, batch.column("doc").to_pylist(), batch.column("own").to_pylist(), read(batch)):
+                if own_key != key:
+                    links += close()
+                    key, ids, sets, left = own_key, [], [], []
+                ids.append(doc)
+                sets.append(item)
+                left.append(own == key[2])
             yield _pairs(links)
         yield _pairs(close())
     return compare
 
 
+_PAIR = ("family", "band", "i", "j")
+
+
+def _group_pairs(members: DataFrame, most: int) -> DataFrame:
+    """Deal each family and band into groups of about ``most`` n-grams; a row for each pair of groups that a member is in."""
+    groups = members.groupBy("family", "band").agg(F.ceil(F.sum("n") / most).cast("int").alias("groups"))
+    return (members.join(groups, ["family", "band"])
+            .withColumn("own", F.pmod(F.xxhash64("doc"), F.col("groups")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)))
+            .withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")}).drop("groups", "other"))
+
+
+def _with_roots(found: DataFrame) -> DataFrame:
+    """(doc, family) of everything in a component, its root included."""
+    return found.union(found.select("root", "root").distinct()).toDF("doc", "family")
+
+
 def _pairs(links: list[tuple[int, int]]) -> pa.RecordBatch:
     a, b = zip(*links) if links else ((), ())
     return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
@@ -259,26 +348,28 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "d
     checkpoint_dir(spark)
     buckets = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 << 15)
     texts = docs.select(F.col(key).cast("bigint").alias("doc"), F.col(text).alias("text")).filter("doc is not null")
-    described = texts.mapInArrow(_describe(size), "doc bigint, n bigint, one bigint, two bigint").checkpoint()
+    described = texts.mapInArrow(_describe(size, percent), _DESCRIBED).checkpoint()
     filled = described.filter("n > 0")
     classes = filled.groupBy("one", "two").agg(F.min("doc").alias("class"), F.first("n").alias("n"))
     # One set may belong to a large share of all documents, so that join is salted.
-    classed = salted_join(filled.drop("n"), classes.drop("n"), ["one", "two"], ["doc"]).select("doc", "class").distinct()
+    classed = salted_join(filled.select("doc", "one", "two"), classes.drop("n"), ["one", "two"], ["doc"]).select("doc", "class").distinct()
 
     near = (texts.mapInArrow(_sign(size, percent, buckets), "bucket int, signatures binary, docs binary, others binary")
             .repartitionById(buckets, "bucket").mapInArrow(_meet, "a bigint, b bigint").distinct())
     near = (near.join(classed.toDF("a", "x"), "a").join(classed.toDF("b", "y"), "b")
             .select("x", "y").filter("x <> y").distinct())
-    families = components(near)
-    families = families.union(families.select("root", "root").distinct()).toDF("doc", "family")
-    families = families.join(classes.select(F.col("class").alias("doc"), "n"), "doc")
-    groups = families.groupBy("family").agg(F.ceil(F.sum("n") / GROUP_NGRAMS).cast("int").alias("groups"))
-    members = (families.join(groups, "family")
-               .withColumn("own", F.pmod(F.xxhash64("doc"), F.col("groups")).cast("int"))
-               .select("doc", "family", "own", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("other"))
-               .select("doc", "family", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
-    links = (texts.join(members, "doc").repartition(buckets, "family", "i", "j").sortWithinPartitions("family", "i", "j")
-             .mapInArrow(_compare(size, percent), "a bigint, b bigint"))
+    as_smaller = F.struct("band", F.col("smaller").alias("sketch"))
+    as_larger = F.struct((F.col("band") - 1).alias("band"), F.col("larger").alias("sketch"))
+    sketched = (_with_roots(components(near)).join(filled, "doc")
+                .select("doc", "family", "n", F.inline(F.array(as_smaller, as_larger))).filter("band >= 0"))
+    near = (_group_pairs(sketched, GROUP_SKETCHED).repartition(buckets, *_PAIR).sortWithinPartitions(*_PAIR)
+            .mapInArrow(_compare(_sketches, sketch_links, percent), "a bigint, b bigint"))
+    families = _with_roots(components(near)).join(classes.select(F.col("class").alias("doc"), "n"), "doc")
+    members = _group_pairs(families.withColumn("band", F.lit(0)), GROUP_NGRAMS).drop("n").checkpoint()
+    if members.count() <= BROADCAST_ROWS:
+        members = F.broadcast(members)
+    links = (texts.join(members, "doc").repartition(buckets, *_PAIR).sortWithinPartitions(*_PAIR)
+             .mapInArrow(_compare(_text_sets(size), group_links, percent), "a bigint, b bigint"))
     joined = components(links).toDF("class", "root")
     component = classed.join(joined, "class", "left").select("doc", F.coalesce("root", "class").alias("component"))
     return (described.join(component.groupBy("doc").agg(F.min("component").alias("component")), "doc", "left")
