@@ -24,7 +24,6 @@ from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -129,6 +128,9 @@ class ForcedBoundaryEncoder(dict):
     def encode(self, text: bytes) -> bytes:
         return b"".join(map(self.__getitem__, text.split()))
 
+    def decode(self, packed: bytes) -> str:
+        return " ".join(map(self.names.__getitem__, np.frombuffer(packed, np.int32).tolist()))
+
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> ForcedBoundaryEncoder:
@@ -141,25 +143,21 @@ def load_tokenizer(spark: SparkSession, path: str) -> Broadcast:
         return spark.sparkContext.broadcast(file.read())
 
 
-def token_ids(tokenizer: Broadcast, text: str = "text") -> Column:
-    """The token ids of a text column, without special tokens added."""
+def round_trip(tokenizer: Broadcast, text: str = "text") -> Column:
+    """A struct of ``token_ids``, without special tokens added, and ``decoded``, the text that they decode to.
+
+    One function makes both, so a task holds one encoder and the ids need not go
+    back to Python.
+    """
+    kind = pa.struct([("token_ids", pa.list_(pa.int32())), ("decoded", pa.string())])
+
     def encode(texts: pa.Array) -> pa.Array:
         encoder = _encoder(tokenizer.value)
         packed = [encoder.encode(t) for t in text_bytes(texts)]
         offsets = np.cumsum([0] + [len(p) // 4 for p in packed])
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
-                                        pa.array(np.frombuffer(b"".join(packed), np.int32)))
-    return F.arrow_udf(encode, "array<int>")(F.col(text))
-
-
-def decoded(tokenizer: Broadcast, ids: str = "token_ids") -> Column:
-    """The text of a column of token ids, special tokens included."""
-    def decode(tokens: pd.Series) -> pd.Series:
-        name = _encoder(tokenizer.value).names.__getitem__
-        return tokens.map(lambda row: " ".join(map(name, row.tolist())))
-    # Spark would fuse two functions of one kind and then encode once more for
-    # the other uses of the ids; a pandas function reads the ids it has made.
-    return F.pandas_udf(decode, "string")(F.col(ids))
+        ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+        return pa.StructArray.from_arrays([ids, pa.array(map(encoder.decode, packed), pa.string())], fields=list(kind))
+    return F.arrow_udf(encode, "struct<token_ids: array<int>, decoded: string>")(F.col(text))
 
 
 def run_token_round_trip(spark: SparkSession, folder: str, tokenizer_path: str | None = None) -> DataFrame:
@@ -170,8 +168,8 @@ def run_token_round_trip(spark: SparkSession, folder: str, tokenizer_path: str |
     """
     tokenizer = load_tokenizer(spark, tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
     docs = read_texts(spark, folder)
-    ids = F.col("token_ids")
-    return docs.select("doc_id", token_ids(tokenizer).alias("token_ids")).select(
+    ids = F.col("tokens.token_ids")
+    return docs.select("doc_id", round_trip(tokenizer).alias("tokens")).select(
         "doc_id", F.size(ids).cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decoded(tokenizer), 256).alias("decoded_sha256"))
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"))

@@ -24,6 +24,8 @@ BLOCK_BYTES = 1 << 18
 
 BATCH_ROWS_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
 BATCH_ROWS = 2_000
+BATCH_BYTES_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 3 << 20
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _BASE = 0xD6E8FEB86659FD93
@@ -37,13 +39,14 @@ def read_texts(spark: SparkSession, folder: str, table: str = "documents") -> Da
 
 
 def bound_batches(spark: SparkSession) -> None:
-    """Hand texts to Python by ``BATCH_ROWS`` at most, since a batch is held in memory on both sides.
+    """Hand texts to Python by ``BATCH_ROWS`` and about ``BATCH_BYTES`` at most, since a batch is held in memory on both sides.
 
-    Spark's own default suits rows of numbers. The setting is read when a query
-    runs, so it stays for the session.
+    Spark's own defaults suit rows of numbers. The settings are read when a query
+    runs, so they stay for the session.
     """
     if int(spark.conf.get(BATCH_ROWS_CONF)) > BATCH_ROWS:
         spark.conf.set(BATCH_ROWS_CONF, str(BATCH_ROWS))
+    spark.conf.set(BATCH_BYTES_CONF, str(BATCH_BYTES))
 
 
 def byte_set(members: bytes) -> np.ndarray:
