@@ -48,9 +48,9 @@ def tokenisation(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """Encode the texts; ``text`` becomes what the tokens decode to."""
     bound_batches(spark)
     tokenizer = bpe.load_tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], bpe.TOKENIZER_FILE))
-    encoded = docs.select("doc_id", "lang", "source", bpe.token_ids(tokenizer).alias("token_ids"))
-    return encoded.select("doc_id", bpe.decoded(tokenizer).alias("text"), "lang", "source",
-                          F.size("token_ids").cast("bigint").alias("n_tokens"), "token_ids")
+    encoded = docs.select("doc_id", "lang", "source", bpe.round_trip(tokenizer).alias("tokens"))
+    return encoded.select("doc_id", F.col("tokens.decoded").alias("text"), "lang", "source",
+                          F.size("tokens.token_ids").cast("bigint").alias("n_tokens"), "tokens.token_ids")
 
 
 STAGES = [
