@@ -195,14 +195,30 @@ def _stars(signature: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, tuple[np
     return np.sort(first), (links[:, 0], links[:, 1])
 
 
+def spanning_stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links from the smallest member of each component of a graph to its others, so at most one a member."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    one, two = ends[:len(a)], ends[len(a):]
+    root = np.arange(len(nodes))
+    while (root[one] != root[two]).any():
+        low, joined = np.minimum(root[one], root[two]), root.copy()
+        np.minimum.at(joined, root[one], low)
+        np.minimum.at(joined, root[two], low)
+        while (joined[joined] != joined).any():
+            joined = joined[joined]
+        root = joined
+    others = np.flatnonzero(root != np.arange(len(nodes)))
+    return nodes[root[others]], nodes[others]
+
+
 def _meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between documents that share a signature, through the smallest of them."""
+    """Links that join the documents which share signatures of a bucket."""
     kinds = {"signatures": np.uint64, "docs": np.int64, "others": np.int64}
     for _, (signature, doc, other) in _by_bucket(batches, kinds):
         known = doc != other
         _, (least, more) = _stars(signature[~known], doc[~known])
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([least, doc[known]])),
-                                          pa.array(np.concatenate([more, other[known]]))], names=["a", "b"])
+        a, b = spanning_stars(np.concatenate([least, doc[known]]), np.concatenate([more, other[known]]))
+        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
 
 class TokenGroup:
