@@ -1,16 +1,14 @@
 """Benchmark decontamination: passages of a corpus that copy benchmark items.
 
-Every run of words as long as an item gets a 64-bit SimHash of its words, rolled
-along the text. The fingerprints of the items are indexed by four blocks of 16
-bits: two fingerprints at most seven bits apart agree in one block up to one
-bit, so looking up the four blocks finds all of them. What is found is compared
-by the weighted Jaccard similarity of five-word shingles; shingles that many
-items share weigh less.
-
-Window lengths are rounded down to a few sizes, and an item is looked for by its
-first, middle and last window of that size. Items of fewer than five words are
-not looked for. NULL and empty texts hold no leak; the words compared are runs of
-letters and digits in lower case.
+A passage is any run of words of a text. It copies an item when the weighted
+Jaccard similarity of their five-word shingles reaches ``SIMILARITY``; shingles
+that many items share weigh less. All copies are found without comparing every
+passage: one that reaches the threshold misses so little of the item that it
+holds one of the item's few heaviest shingles (the prefix), so only texts with
+such a shingle are compared, and there the most similar passage is taken.
+
+Items of fewer than five words are not looked for. NULL and empty texts hold no
+leak; the words compared are runs of letters and digits in lower case.
 """
 
 from __future__ import annotations
@@ -30,123 +28,123 @@ from paidtrail.sources.tables import table_path
 
 SHINGLE = 5
 SIMILARITY = 0.8
-RADIUS = 7
 #: Characters of benchmark text that one pass over the corpus looks for.
 PASS_CHARS = 4_000_000
 
-_LONGEST = 127  # window sums then fit eight bits
+_STARTS = 64  # passages are compared for so many first words at once
+_FILTER_BITS = 20
 
 
-def _window_size(words: int) -> int:
-    size = SHINGLE
-    while (larger := max(size + 1, size * 5 // 4)) <= min(words, _LONGEST):
-        size = larger
-    return size
+def _neighbours(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each value stood last before (-1 if nowhere) and stands next (the length if nowhere)."""
+    order = np.argsort(values, kind="stable")
+    same = values[order[1:]] == values[order[:-1]]
+    before, after = np.full(len(values), -1), np.full(len(values), len(values))
+    before[order[1:][same]] = order[:-1][same]
+    after[order[:-1][same]] = order[1:][same]
+    return before, after
 
 
-def fingerprints(hashes: np.ndarray, size: int) -> np.ndarray:
-    """SimHash of every ``size`` consecutive words: each bit is the majority of the words' bits."""
-    return roll(votes(hashes), size)
-
-
-def votes(hashes: np.ndarray) -> np.ndarray:
-    """Running sums of the words' 64 votes of +1 or -1, modulo 256."""
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1)
-    total = np.zeros((len(hashes) + 1, 64), np.uint8)
-    np.cumsum(bits * np.uint8(2) - np.uint8(1), axis=0, dtype=np.uint8, out=total[1:])
-    return total
-
-
-def roll(total: np.ndarray, size: int) -> np.ndarray:
-    if len(total) <= size:
-        return np.zeros(0, np.uint64)
-    return np.packbits((total[size:] - total[:-size]).view(np.int8) > 0, axis=1).view(np.uint64).ravel()
-
-
-class HammingIndex:
-    """Fingerprints by each of their four 16-bit blocks, with up to one bit changed."""
-
-    def __init__(self, prints: np.ndarray):
-        self.prints = prints
-        flips = np.array([0] + [1 << i for i in range(16)], np.uint16)
-        self.blocks = []
-        for column in prints.view(np.uint16).reshape(-1, 4).T:
-            keys = (column[:, None] ^ flips).ravel()
-            order = np.argsort(keys, kind="stable")
-            self.blocks.append((np.searchsorted(keys[order], np.arange((1 << 16) + 1)), order // len(flips)))
+@dataclass
+class Item:
+    """``shingles``: distinct and sorted, with their ``weights`` and first places in the item; ``unknown``: weight of any other."""
+
+    key: int
+    shingles: np.ndarray
+    weights: np.ndarray
+    places: np.ndarray
+    unknown: float
+    similarity: float = SIMILARITY
 
-    def near(self, prints: np.ndarray, radius: int = RADIUS) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs (position in ``prints``, indexed fingerprint) at most ``radius`` bits apart."""
-        found = []
-        for (start, entries), column in zip(self.blocks, prints.view(np.uint16).reshape(-1, 4).T):
-            low = start[column]
-            count = start[column.astype(np.int64) + 1] - low
-            at = np.flatnonzero(count)
-            count = count[at]
-            probe = np.repeat(at, count)
-            within = np.arange(len(probe)) - np.repeat(np.cumsum(count) - count, count)
-            entry = entries[np.repeat(low[at], count) + within]
-            close = np.bitwise_count(prints[probe] ^ self.prints[entry]) <= radius
-            found.append(probe[close] * len(self.prints) + entry[close])
-        return np.divmod(np.unique(np.concatenate(found)), len(self.prints))
+    @property
+    def needed(self) -> float:
+        """The least weight that a copy shares with the item."""
+        return (self.similarity - 1e-9) * self.weights.sum()
+
+    @property
+    def prefix(self) -> np.ndarray:
+        """The heaviest shingles, so many that the others together weigh less than a copy needs."""
+        order = np.argsort(-self.weights, kind="stable")
+        left = self.weights.sum() - np.cumsum(self.weights[order])
+        return self.shingles[order[:np.argmax(left < self.needed) + 1]]
+
+    def best_passage(self, text: np.ndarray) -> tuple[float, int] | None:
+        """The similarity of the most similar passage of a text, given by its shingles, and where its copy of the item starts."""
+        slot = np.minimum(np.searchsorted(self.shingles, text), len(self.shingles) - 1)
+        own = self.shingles[slot] == text
+        hits = np.flatnonzero(own)
+        if self.weights[np.unique(slot[hits])].sum() < self.needed:
+            return None
+        # A copy has no room for more unknown shingles than this, so wider gaps part passages.
+        room = self.weights.sum() * (1 / self.similarity - 1) / self.unknown + 1e-6
+        wide = [i + 1 for i in np.flatnonzero(np.diff(hits) - 1 > room).tolist()
+                if len(np.unique(text[hits[i] + 1:hits[i + 1]])) > room]
+        best = (0.0, 0)
+        for low, high in zip([0, *wide], [*wide, len(hits)]):
+            first, end = int(hits[low]), int(hits[high - 1]) + 1
+            score, start = self._best_between(text[first:end], own[first:end], slot[first:end])
+            if score > best[0]:
+                best = score, max(0, first + start - int(self.places[slot[first + start]]))
+        return best if best[0] >= self.similarity else None
+
+    def _best_between(self, text: np.ndarray, own: np.ndarray, slot: np.ndarray) -> tuple[float, int]:
+        before, after = _neighbours(text)
+        known, unknown = np.where(own, self.weights[slot], 0.0), np.where(own, 0.0, self.unknown)
+        # What the text still shares from each place on.
+        rest = np.cumsum(np.where(after == len(text), known, 0.0)[::-1])[::-1]
+        starts, best = np.flatnonzero(own & (rest >= self.needed)), (0.0, 0)
+        for low in range(0, len(starts), _STARTS):
+            start = starts[low:low + _STARTS]
+            # A passage that holds its first shingle again is no better than one that starts later.
+            span = slice(start[0], after[start].max())
+            new = (before[span] < start[:, None]) & (np.arange(span.start, span.stop) >= start[:, None])
+            common = np.cumsum(new * known[span], axis=1)
+            scores = np.round(common / (self.weights.sum() + np.cumsum(new * unknown[span], axis=1)), 12)
+            if scores.max() > best[0]:
+                best = float(scores.max()), int(start[np.argmax(scores.max(axis=1))])
+        return best
 
 
 @dataclass
 class Benchmark:
-    """Items as weighted shingles, and per window size an index with the item and offset of each fingerprint."""
+    """Items, and the numbers of those that have each prefix shingle (``shingles`` is sorted and may repeat)."""
 
-    items: list[int]
-    lengths: list[int]
-    shingles: list[dict[int, float]]
-    windows: dict[int, tuple[HammingIndex, np.ndarray, np.ndarray]]
-    similarity: float = SIMILARITY
+    items: list[Item]
+    shingles: np.ndarray
+    numbers: np.ndarray
+    present: np.ndarray
 
     @classmethod
     def build(cls, rows: Sequence[tuple[int, str]], similarity: float = SIMILARITY) -> Benchmark:
         kept = [(item, h) for item, text in rows if len(h := hash_words(text or "", NOT_ALPHANUMERIC, True)) >= SHINGLE]
-        sets = [set(chain(h, SHINGLE).tolist()) for _, h in kept]
-        shared = Counter(s for each in sets for s in each)
-        weighted = [{s: math.log(1 + len(sets) / shared[s]) for s in each} for each in sets]
-        by_size: dict[int, list[tuple[int, int, int]]] = {}
-        for number, (_, hashes) in enumerate(kept):
-            size = _window_size(len(hashes))
-            prints = fingerprints(hashes, size)
-            for offset in {0, len(prints) // 2, len(prints) - 1}:
-                by_size.setdefault(size, []).append((int(prints[offset]), number, offset))
-        windows = {}
-        for size, entries in by_size.items():
-            prints, numbers, offsets = zip(*entries)
-            windows[size] = HammingIndex(np.array(prints, np.uint64)), np.array(numbers), np.array(offsets)
-        return cls([i for i, _ in kept], [len(h) for _, h in kept], weighted, windows, similarity)
+        sets = [np.unique(chain(h, SHINGLE), return_index=True) for _, h in kept]
+        shared = Counter(s for each, _ in sets for s in each.tolist())
+        items = [Item(key, each, np.array([math.log(1 + len(sets) / shared[s]) for s in each.tolist()]), places,
+                      math.log(1 + len(sets)), similarity) for (key, _), (each, places) in zip(kept, sets)]
+        prefixes = [item.prefix for item in items]
+        shingles = np.concatenate([np.zeros(0, np.uint64), *prefixes])
+        order = np.argsort(shingles, kind="stable")
+        present = np.zeros(1 << _FILTER_BITS, bool)
+        present[shingles >> np.uint64(64 - _FILTER_BITS)] = True
+        return cls(items, shingles[order], np.repeat(np.arange(len(items)), [len(p) for p in prefixes])[order], present)
 
     def leaks(self, words: Words) -> list[dict[int, tuple[float, int]]]:
         """For each text, its best similarity and first word per item."""
         found: list[dict[int, tuple[float, int]]] = [{} for _ in range(words.texts)]
-        if not len(words):
-            return found
-        total, shingles = votes(words.hash), chain(words.hash, SHINGLE)
-        last = words.first[1:][words.text_of]
-        for size, (index, numbers, offsets) in self.windows.items():
-            at = np.flatnonzero(last[:max(0, len(words) - size + 1)] - np.arange(max(0, len(words) - size + 1)) >= size)
-            if not len(at):
-                continue
-            probe, entry = index.near(roll(total, size)[at])
-            starts = np.maximum(at[probe] - offsets[entry], words.first[words.text_of[at[probe]]])
-            owner = words.text_of[at[probe]]
-            for start, number, text in sorted(set(zip(starts.tolist(), numbers[entry].tolist(), owner.tolist()))):
-                end = min(start + self.lengths[number], int(words.first[text + 1]))
-                score = self.compare(number, shingles[start:max(start, end - SHINGLE + 1)])
-                if score >= self.similarity and score > found[text].get(self.items[number], (0.0, 0))[0]:
-                    found[text][self.items[number]] = score, start - int(words.first[text])
+        at, shingles = words.windows(SHINGLE)
+        likely = np.flatnonzero(self.present[shingles >> np.uint64(64 - _FILTER_BITS)])
+        low = np.searchsorted(self.shingles, shingles[likely])
+        count = np.searchsorted(self.shingles, shingles[likely], side="right") - low
+        entry = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+        pairs = np.unique(np.repeat(words.text_of[at[likely]], count) * len(self.items) + self.numbers[entry])
+        bounds = np.searchsorted(at, words.first)
+        for text, number in zip(*(part.tolist() for part in np.divmod(pairs, max(1, len(self.items))))):
+            item = self.items[number]
+            best = item.best_passage(shingles[bounds[text]:bounds[text + 1]])
+            if best and best[0] > found[text].get(item.key, (0.0, 0))[0]:
+                found[text][item.key] = best
         return found
 
-    def compare(self, number: int, shingles: np.ndarray) -> float:
-        """Weighted Jaccard similarity of an item with a set of shingles; unknown shingles weigh the most."""
-        own, other = self.shingles[number], set(shingles.tolist())
-        common = sum(own[s] for s in other if s in own)
-        extra = sum(1 for s in other if s not in own) * math.log(1 + len(self.shingles))
-        return common / (sum(own.values()) + extra)
-
 
 def benchmark_parts(items: DataFrame, key: str = "item_id", text: str = "text") -> list[Benchmark]:
     """The benchmark in parts of at most about ``PASS_CHARS`` characters, each small enough to send to every task."""
