@@ -7,8 +7,11 @@ passage: one that reaches the threshold misses so little of the item that it
 holds one of the item's few heaviest shingles (the prefix), so only texts with
 such a shingle are compared, and there the most similar passage is taken.
 
-Items of fewer than five words are not looked for. NULL and empty texts hold no
-leak; the words compared are runs of letters and digits in lower case.
+Items of fewer than five words are found where all their words stand side by
+side. Such a phrase can stand in any text by chance, so it is reported but is no
+reason to drop a document. NULL and empty texts hold no leak; the words compared
+are runs of letters and digits in lower case, and single characters in scripts
+without spaces.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -107,16 +110,22 @@ class Item:
 
 @dataclass
 class Benchmark:
-    """Items, and the numbers of those that have each prefix shingle (``shingles`` is sorted and may repeat)."""
+    """Items, and the numbers of those that have each prefix shingle (``shingles`` is sorted and may repeat).
+
+    ``phrases`` are the items shorter than a shingle: key, number of words and their hash.
+    """
 
     items: list[Item]
     shingles: np.ndarray
     numbers: np.ndarray
     present: np.ndarray
+    phrases: list[tuple[int, int, int]]
 
     @classmethod
     def build(cls, rows: Sequence[tuple[int, str]], similarity: float = SIMILARITY) -> Benchmark:
-        kept = [(item, h) for item, text in rows if len(h := hash_words(text or "", NOT_ALPHANUMERIC, True)) >= SHINGLE]
+        hashed = [(item, hash_words(text or "", NOT_ALPHANUMERIC, True, True)) for item, text in rows]
+        kept = [(item, h) for item, h in hashed if len(h) >= SHINGLE]
+        phrases = [(item, len(h), int(chain(h, len(h))[0])) for item, h in hashed if 0 < len(h) < SHINGLE]
         sets = [np.unique(chain(h, SHINGLE), return_index=True) for _, h in kept]
         shared = Counter(s for each, _ in sets for s in each.tolist())
         items = [Item(key, each, np.array([math.log(1 + len(sets) / shared[s]) for s in each.tolist()]), places,
@@ -126,7 +135,7 @@ class Benchmark:
         order = np.argsort(shingles, kind="stable")
         present = np.zeros(1 << _FILTER_BITS, bool)
         present[shingles >> np.uint64(64 - _FILTER_BITS)] = True
-        return cls(items, shingles[order], np.repeat(np.arange(len(items)), [len(p) for p in prefixes])[order], present)
+        return cls(items, shingles[order], np.repeat(np.arange(len(items)), [len(p) for p in prefixes])[order], present, phrases)
 
     def leaks(self, words: Words) -> list[dict[int, tuple[float, int]]]:
         """For each text, its best similarity and first word per item."""
@@ -143,6 +152,17 @@ class Benchmark:
             best = item.best_passage(shingles[bounds[text]:bounds[text + 1]])
             if best and best[0] > found[text].get(item.key, (0.0, 0))[0]:
                 found[text][item.key] = best
+        for size in {size for _, size, _ in self.phrases}:
+            at, hashes = words.windows(size)
+            keys: dict[int, list[int]] = {}
+            for key, own, value in self.phrases:
+                if own == size:
+                    keys.setdefault(value, []).append(key)
+            for i in np.flatnonzero(np.isin(hashes, np.array(list(keys), np.uint64))).tolist():
+                text = int(words.text_of[at[i]])
+                for key in keys[int(hashes[i])]:
+                    if found[text].get(key, (0.0, 0))[0] < 1:
+                        found[text][key] = 1.0, int(at[i] - words.first[text])
         return found
 
 
@@ -162,15 +182,15 @@ def leaked_items(benchmark: Benchmark, text: str = "text") -> Column:
 
     def scan(texts: pa.Array) -> pa.Array:
         return pa.array([[{"item_id": i, "similarity": s, "first_word": w} for i, (s, w) in sorted(found.items())]
-                         for words in word_blocks(texts, NOT_ALPHANUMERIC, fold_case=True)
+                         for words in word_blocks(texts, NOT_ALPHANUMERIC, fold_case=True, characters=True)
                          for found in benchmark.leaks(words)], kind)
     return F.arrow_udf(scan, "array<struct<item_id: bigint, similarity: double, first_word: bigint>>")(F.col(text))
 
 
 def without_leaks(docs: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
-    """The documents that copy no benchmark item."""
+    """The documents that copy no benchmark item of at least five words."""
     for part in benchmark_parts(items):
-        docs = docs.filter(F.size(leaked_items(part, text)) == 0)
+        docs = docs.filter(F.size(leaked_items(replace(part, phrases=[]), text)) == 0)
     return docs
 
 

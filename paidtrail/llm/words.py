@@ -61,6 +61,25 @@ WHITESPACE = byte_set(b" \t\n\v\f\r")
 NOT_ALPHANUMERIC = byte_set(bytes(c for c in range(128) if not chr(c).isalnum()))
 
 
+def _unspaced_leads() -> np.ndarray:
+    """By their first two UTF-8 bytes, the characters of scripts that put no spaces between words."""
+    table = np.zeros((256, 256), bool)
+    table[0xE0, 0xB8:] = True  # Thai, Lao, Tibetan
+    table[0xE1, 0x80:0x83] = table[0xE1, 0x9E:0xA0] = True  # Burmese, Khmer
+    table[0xE2, 0xBA:] = table[0xE3:0xEA] = table[0xEF, 0xA4:0xAC] = table[0xF0, 0xA0:] = True  # Chinese, Japanese
+    return table
+
+
+_UNSPACED = _unspaced_leads()
+
+
+def _character_edges(data: np.ndarray) -> np.ndarray:
+    """Where characters of scripts without spaces start or end."""
+    lead = np.flatnonzero(data >= 0xE0)
+    lead = lead[_UNSPACED[data[lead], data[lead + 1]]]
+    return np.union1d(lead, lead + np.where(data[lead] >= 0xF0, 4, 3))
+
+
 def scramble(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values so that any of their bits can serve as a hash."""
     x = x ^ (x >> np.uint64(30))
@@ -96,9 +115,11 @@ class Words:
 
     ``start`` and ``end`` are byte positions in ``data``; ``first[t]`` is the
     number of the first word of text ``t`` (``first[-1]`` is the word count).
+    With ``characters``, each character of a script without spaces is a word.
     """
 
-    def __init__(self, texts: list[bytes], separators: np.ndarray = WHITESPACE, fold_case: bool = False):
+    def __init__(self, texts: list[bytes], separators: np.ndarray = WHITESPACE, fold_case: bool = False,
+                 characters: bool = False):
         self.data = np.frombuffer(b"\n".join([*texts, b""]), np.uint8)
         self.text_start = np.concatenate([[0], np.cumsum([len(t) + 1 for t in texts], dtype=np.int64)])
         self._fold_case = fold_case
@@ -107,6 +128,10 @@ class Words:
             inside[self.text_start[1:] - 1] = False
         edges = np.flatnonzero(np.diff(np.concatenate([[False], inside, [False]]).view(np.int8)))
         self.start, self.end = edges[::2], edges[1::2]
+        if characters:
+            cut = _character_edges(self.data)
+            cut = cut[inside[cut] & inside[cut - 1] & (cut > 0)]
+            self.start, self.end = np.sort(np.append(self.start, cut)), np.sort(np.append(self.end, cut))
         self.first = np.searchsorted(self.start, self.text_start)
 
     def __len__(self) -> int:
@@ -173,9 +198,9 @@ def _pair(left: np.ndarray, right: np.ndarray, shift: int) -> np.ndarray:
     return scramble(left[:n] * np.uint64(0xA24BAED4963EE407) + right[shift:shift + n] * _GOLDEN + np.uint64(shift))
 
 
-def hash_words(text: str, separators: np.ndarray = WHITESPACE, fold_case: bool = False) -> np.ndarray:
+def hash_words(text: str, separators: np.ndarray = WHITESPACE, fold_case: bool = False, characters: bool = False) -> np.ndarray:
     """Word hashes of one short text, such as a phrase to look for."""
-    return Words([text.encode()], separators, fold_case).hash
+    return Words([text.encode()], separators, fold_case, characters).hash
 
 
 def text_bytes(column: pa.Array) -> list[bytes]:
@@ -205,8 +230,9 @@ def slices(batches: Iterable[pa.RecordBatch], most_bytes: int = 1 << 24) -> Iter
             yield batch.slice(start, rows)
 
 
-def word_blocks(column: pa.Array, separators: np.ndarray = WHITESPACE, fold_case: bool = False) -> Iterator[Words]:
+def word_blocks(column: pa.Array, separators: np.ndarray = WHITESPACE, fold_case: bool = False,
+                characters: bool = False) -> Iterator[Words]:
     """The words of a text column, block by block, in row order."""
     texts = text_bytes(column)
     for low, high in blocks(texts):
-        yield Words(texts[low:high], separators, fold_case)
+        yield Words(texts[low:high], separators, fold_case, characters)
