@@ -42,7 +42,8 @@ def _runs(values: np.ndarray) -> np.ndarray:
 
 
 def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    return ((hashes >> np.uint64(40)) % np.uint64(buckets)).astype(np.uint16)
+    """The group of each hash, from the bits above its lower 32; anchors have 15 of them."""
+    return ((hashes >> np.uint64(32)) % np.uint64(buckets)).astype(np.uint16)
 
 
 def _packed(group: str, by: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
