@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paidtrail.plans import audits, dashboard, economics, jobs, marts, models, multitouch, sketches
+from paidtrail.plans import audits, budget, dashboard, economics, jobs, leads, marts, models, multitouch, sketches
 from paidtrail.sources import ingest
 from paidtrail.streaming import reports as streaming
 
@@ -67,6 +67,17 @@ REPORTS: dict[str, Job] = {
     "visits_by_hour_weekday": audits.run_visits_by_hour_weekday,
     "new_vs_returning_by_day": audits.run_new_vs_returning_by_day,
     "first_visit_cohort_conversion": audits.run_first_visit_cohort_conversion,
+    # single leads and status changes
+    "last_paid_click_per_lead": leads.run_last_paid_click_per_lead,
+    "conversion_paths": leads.run_conversion_paths,
+    "landing_page_conversion": leads.run_landing_page_conversion,
+    "lead_status_history": leads.run_lead_status_history,
+    "lead_time_to_close": leads.run_lead_time_to_close,
+    # what ad spend brings back
+    "ad_spend_payback": budget.run_ad_spend_payback,
+    "budget_response_by_source": budget.run_budget_response_by_source,
+    "spend_organic_correlation": budget.run_spend_organic_correlation,
+    "utm_key_mismatches": budget.run_utm_key_mismatches,
     # ingestion, exports and batch jobs
     "ingest_visits": ingest.run_ingest_visits,
     "ingest_leads": ingest.run_ingest_leads,

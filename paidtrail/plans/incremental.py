@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paidtrail.functions.columns import day, is_purchase
 from paidtrail.plans.marts import last_paid_click_mart
-from paidtrail.sources.schemas import VISITOR_MART_COLUMNS
+from paidtrail.sources.schemas import UTM_KEYS, VISITOR_MART_COLUMNS
 
 
 def touched_visitors(new_visits: DataFrame, new_leads: DataFrame) -> DataFrame:
@@ -36,3 +37,19 @@ def upsert_visitor_mart(mart: DataFrame, visits: DataFrame, leads: DataFrame,
                                  leads.join(touched, "visitor_id", "left_semi"))
     kept = mart.join(touched, "visitor_id", "left_anti")
     return kept.select(*VISITOR_MART_COLUMNS).unionByName(fresh.select(*VISITOR_MART_COLUMNS))
+
+
+def campaign_mart_restatement(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Days and campaigns whose figures differ between two states of the visitor mart.
+
+    Columns: day, UTM key and, after minus before, the change in visitors, leads,
+    purchases and revenue. A day or campaign that one state lacks has zeros there.
+    """
+    figures = {"visitors": F.lit(1), "leads": F.col("lead_id").isNotNull().cast("int"),
+               "purchases": (F.col("lead_id").isNotNull() & is_purchase()).cast("int"),
+               "revenue": F.coalesce("amount", F.lit(0))}
+    # Rows of the earlier state count as negative, so one sum gives each change.
+    signed = before.withColumn("_sign", F.lit(-1)).unionByName(after.withColumn("_sign", F.lit(1)))
+    changes = [F.sum(F.col("_sign") * value).cast("bigint").alias(f"{name}_change") for name, value in figures.items()]
+    return (signed.groupBy(day("visit_date").alias("visit_date"), *UTM_KEYS).agg(*changes)
+            .filter(" OR ".join(f"{name}_change <> 0" for name in figures)))

@@ -40,15 +40,23 @@ AD_SPEND = T.StructType([
     T.StructField("daily_spent", T.LongType()),
 ])
 
+LEAD_CHANGES = T.StructType([
+    T.StructField("lead_id", T.StringType()),
+    T.StructField("changed_at", T.TimestampNTZType()),
+    T.StructField("status_id", T.LongType()),
+])
+
 # The two spend feeds, by table name.
 AD_FEEDS = ("vk_ads", "ya_ads")
 
-RAW_TABLES = {"visits": VISITS, "leads": LEADS, "vk_ads": AD_SPEND, "ya_ads": AD_SPEND}
+RAW_TABLES = {"visits": VISITS, "leads": LEADS, "vk_ads": AD_SPEND, "ya_ads": AD_SPEND,
+              "lead_changes": LEAD_CHANGES}
 
 # Columns each raw table promises never to be NULL.
 NOT_NULL = {
     "visits": ("visitor_id",),
     "leads": ("created_at", "lead_id", "status_id"),
+    "lead_changes": ("changed_at", "lead_id", "status_id"),
     "vk_ads": ("ad_id", "campaign_date", "campaign_id", "campaign_name", "utm_campaign",
                "utm_content", "utm_medium", "utm_source"),
     "ya_ads": ("ad_id", "campaign_date", "campaign_id", "campaign_name", "utm_campaign",

@@ -1,6 +1,7 @@
 """Writing tables to shared storage.
 
-``write_table`` replaces a table in place (a rerun replaces, never appends).
+``write_table`` stores a table under its name as a new version, so DataFrames that
+read an older one stay usable; at a location of the caller's it replaces the table.
 ``publish_version`` writes a new version folder and lets readers see it only
 once Spark's job commit has written its ``_SUCCESS`` marker, so a table is
 published whole or not at all; ``read_published`` reads the newest complete
@@ -25,14 +26,14 @@ def table_location(spark: SparkSession, name: str) -> str:
 
 def write_table(df: DataFrame, name: str, location: str | None = None,
                 partition_by: list[str] | None = None) -> DataFrame:
-    """Overwrite a Parquet table and return it read back from storage.
+    """Store a Parquet table and return it read back from storage.
 
     Reading back cuts the lineage: later steps start from the stored files,
     not from a recomputation of the whole plan.
     """
     spark = df.sparkSession
-    path = location or table_location(spark, name)
-    writer = df.write.mode("overwrite")
+    path = location or _next_version(spark, table_location(spark, name))
+    writer = df.write.mode("overwrite" if location else "errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -86,13 +87,15 @@ def latest_version(spark: SparkSession, location: str) -> int | None:
     return complete[-1] if complete else None
 
 
-def publish_version(df: DataFrame, location: str) -> int:
-    """Write ``df`` as the next version of the table at ``location``."""
-    spark = df.sparkSession
+def _next_version(spark: SparkSession, location: str) -> str:
+    """The folder of the version after the newest one, complete or not."""
     existing = _versions(spark, location)
-    version = (existing[-1][0] + 1) if existing else 1
-    df.write.mode("errorifexists").parquet(f"{location}/v{version:08d}")
-    return version
+    return f"{location}/v{existing[-1][0] + 1 if existing else 1:08d}"
+
+
+def publish_version(df: DataFrame, location: str) -> None:
+    """Write ``df`` as the next version of the table at ``location``."""
+    df.write.mode("errorifexists").parquet(_next_version(df.sparkSession, location))
 
 
 def read_published(spark: SparkSession, location: str) -> DataFrame | None:

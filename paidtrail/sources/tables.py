@@ -60,6 +60,10 @@ def read_leads(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "leads")
 
 
+def read_lead_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "lead_changes")
+
+
 def read_ad_feeds(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Both spend feeds, keyed by feed name (``vk_ads``, ``ya_ads``)."""
     return {name: read_table(spark, folder, name) for name in schemas.AD_FEEDS}

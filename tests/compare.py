@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-RAW_TABLES = ("visits", "leads", "vk_ads", "ya_ads")
+RAW_TABLES = ("visits", "leads", "vk_ads", "ya_ads", "lead_changes")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
