@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paidtrail.llm.words import NOT_ALPHANUMERIC, Words, chain, hash_words, read_texts, word_blocks
+from paidtrail.session import checkpoint_dir
 from paidtrail.sources.tables import table_path
 
 SHINGLE = 5
@@ -122,14 +123,17 @@ class Benchmark:
     phrases: list[tuple[int, int, int]]
 
     @classmethod
-    def build(cls, rows: Sequence[tuple[int, str]], similarity: float = SIMILARITY) -> Benchmark:
+    def build(cls, rows: Sequence[tuple[int, str]], similarity: float = SIMILARITY,
+              shared: Mapping[int, int] | None = None, total: int = 0) -> Benchmark:
+        """``shared``: how many of the benchmark's ``total`` items have a shingle (1 if missing); by default the rows are all there is."""
         hashed = [(item, hash_words(text or "", NOT_ALPHANUMERIC, True, True)) for item, text in rows]
         kept = [(item, h) for item, h in hashed if len(h) >= SHINGLE]
         phrases = [(item, len(h), int(chain(h, len(h))[0])) for item, h in hashed if 0 < len(h) < SHINGLE]
         sets = [np.unique(chain(h, SHINGLE), return_index=True) for _, h in kept]
-        shared = Counter(s for each, _ in sets for s in each.tolist())
-        items = [Item(key, each, np.array([math.log(1 + len(sets) / shared[s]) for s in each.tolist()]), places,
-                      math.log(1 + len(sets)), similarity) for (key, _), (each, places) in zip(kept, sets)]
+        if shared is None:
+            shared, total = Counter(s for each, _ in sets for s in each.tolist()), len(sets)
+        items = [Item(key, each, np.array([math.log(1 + total / shared.get(s, 1)) for s in each.tolist()]), places,
+                      math.log(1 + total), similarity) for (key, _), (each, places) in zip(kept, sets)]
         prefixes = [item.prefix for item in items]
         shingles = np.concatenate([np.zeros(0, np.uint64), *prefixes])
         order = np.argsort(shingles, kind="stable")
@@ -166,14 +170,33 @@ class Benchmark:
         return found
 
 
-def benchmark_parts(items: DataFrame, key: str = "item_id", text: str = "text") -> list[Benchmark]:
-    """The benchmark in parts of at most about ``PASS_CHARS`` characters, each small enough to send to every task."""
-    chars = items.agg(F.sum(F.length(text))).first()[0] or 0
-    parts = -(-chars // PASS_CHARS)
-    part = F.pmod(F.xxhash64(key), F.lit(max(1, parts)))
-    each = [items.filter(F.col(text).isNotNull() & (part == i)).select(key, text).distinct().orderBy(key, text).collect()
-            for i in range(parts)]
-    return [Benchmark.build([tuple(row) for row in rows]) for rows in each if rows]
+def _shingles(text: str) -> Column:
+    """The distinct shingles of a text column."""
+    def cut(texts: pa.Array) -> pa.Array:
+        hashed = (hash_words(t or "", NOT_ALPHANUMERIC, True, True) for t in texts.to_pylist())
+        return pa.array([np.unique(chain(h, SHINGLE)).view(np.int64) if len(h) >= SHINGLE else [] for h in hashed],
+                        pa.list_(pa.int64()))
+    return F.arrow_udf(cut, "array<bigint>")(F.col(text))
+
+
+def benchmark_parts(items: DataFrame, key: str = "item_id", text: str = "text") -> Iterator[Benchmark]:
+    """The benchmark in parts of about ``PASS_CHARS`` characters, read one after the other.
+
+    Shingles are counted over all items, so the parts find what one would.
+    """
+    checkpoint_dir(items.sparkSession)
+    items = items.filter(F.col(text).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text")).distinct()
+    items = items.withColumn("shingles", _shingles("text")).checkpoint()
+    chars, total = items.agg(F.sum(F.length("text")), F.count_if(F.size("shingles") > 0)).first()
+    parts = -(-(chars or 0) // PASS_CHARS)
+    each = items.select(F.pmod(F.xxhash64("key"), F.lit(max(1, parts))).alias("part"), "*")
+    shared = items.select(F.explode("shingles").alias("s")).groupBy("s").agg(F.count("*").alias("n")).filter("n > 1")
+    for part in range(parts):
+        own = each.filter(F.col("part") == part)
+        rows = own.select("key", "text").orderBy("key", "text").collect()
+        counts = own.select(F.explode("shingles").alias("s")).distinct().join(shared, "s").collect()
+        if rows:
+            yield Benchmark.build([tuple(row) for row in rows], shared={s % (1 << 64): n for s, n in counts}, total=total)
 
 
 def leaked_items(benchmark: Benchmark, text: str = "text") -> Column:
@@ -197,9 +220,7 @@ def without_leaks(docs: DataFrame, items: DataFrame, text: str = "text") -> Data
 def run_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every pair of a document and a benchmark item that it copies."""
     docs = read_texts(spark, folder)
-    found = [docs.select("doc_id", F.inline(leaked_items(part)))
-             for part in benchmark_parts(spark.read.parquet(table_path(folder, "benchmark")))]
     out = spark.createDataFrame([], "doc_id bigint, item_id bigint, similarity double, first_word bigint")
-    for pairs in found:
-        out = out.union(pairs)
+    for part in benchmark_parts(spark.read.parquet(table_path(folder, "benchmark"))):
+        out = out.union(docs.select("doc_id", F.inline(leaked_items(part))))
     return out
