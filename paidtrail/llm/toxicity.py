@@ -10,7 +10,7 @@ Only documents are labelled, so training first labels words: features that occur
 significantly more often in toxic documents than chance allows mark a word as
 toxic. The field is then fitted to those tags. Both steps use a bounded sample:
 about ``SAMPLE_TOXIC`` and ``SAMPLE_CLEAN`` documents of at most ``SAMPLE_CHARS``
-characters, near copies left out. NULL and empty texts have no spans and score 0.
+characters, near copies left out, chosen by their keys alone. NULL and empty texts have no spans and score 0.
 """
 
 from __future__ import annotations
@@ -114,7 +114,11 @@ def label_words(found: np.ndarray, text_of: np.ndarray, toxic: np.ndarray) -> np
 
 
 def train(texts: list[bytes], toxic: list[bool], rounds: int = 30, rate: float = 0.5) -> ToxicField:
-    """Fit the field by gradient ascent on the likelihood of the derived word tags."""
+    """Fit the field by gradient ascent on the likelihood of the derived word tags; without texts, no word is toxic."""
+    field = ToxicField(np.zeros((1 << FEATURE_BITS) + 1), np.zeros((2, 2)))
+    field.weights[-1] = -10
+    if not texts:
+        return field
     words = Words(texts, NOT_ALPHANUMERIC, fold_case=True)
     seen: set[int] = set()
     unlike = np.zeros(len(texts), bool)
@@ -131,10 +135,9 @@ def train(texts: list[bytes], toxic: list[bool], rounds: int = 30, rate: float =
     labelled |= np.cumsum(~np.array(toxic, bool)) <= max(50, labelled.sum())  # as many clean texts
     use = labelled[text_of]
     found, text_of, tags = found[use], text_of[use], tags[use]
-    field = ToxicField(np.zeros((1 << FEATURE_BITS) + 1), np.zeros((2, 2)))
     if not len(found):
-        field.weights[-1] = -10
         return field
+    field.weights[-1] = 0
     first = np.flatnonzero(np.diff(text_of, prepend=-1))
     before = np.concatenate([[False], tags[:-1]])
     before[first] = False
@@ -154,13 +157,29 @@ def train(texts: list[bytes], toxic: list[bool], rounds: int = 30, rate: float =
     return field
 
 
-def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic") -> ToxicField:
-    """Train on a sample of texts labelled 0 or 1, chosen by a hash of the key."""
-    rows = labelled.filter((F.length(text) <= SAMPLE_CHARS) & F.col(label).isin(0, 1))
-    order = [F.xxhash64(F.col(key).cast("string")), F.col(key)]
-    sample = [(row[0].encode(), bool(row[1])) for value, most in ((1, SAMPLE_TOXIC), (0, SAMPLE_CLEAN))
-              for row in rows.filter(F.col(label) == value).orderBy(*order).select(text, label).limit(most).collect()]
-    return train([t for t, _ in sample], [y for _, y in sample])
+def _chosen(labels: DataFrame, key: str, label: str) -> DataFrame:
+    """Keys with their label, about ``SAMPLE_TOXIC`` and ``SAMPLE_CLEAN`` of them, by a hash of the key.
+
+    The hash also thins out the keys before they are sorted, so that tasks return
+    about as many as are needed, however many tasks there are.
+    """
+    labels = labels.filter(F.col(label).isin(0, 1)).groupBy(key).agg(F.max(label).alias("toxic"))
+    labels = labels.withColumn("draw", F.xxhash64(F.col(key).cast("string")))
+    have, parts = dict(labels.groupBy("toxic").count().collect()), []
+    for toxic, most in ((1, SAMPLE_TOXIC), (0, SAMPLE_CLEAN)):
+        share = min(1.0, (1.2 * most + 100) / max(1, have.get(toxic, 0)))
+        below = F.col("draw") <= min(int((2 * share - 1) * 2 ** 63), 2 ** 63 - 1)
+        parts.append(labels.filter((F.col("toxic") == toxic) & below).orderBy("draw", key).limit(most))
+    return parts[0].union(parts[1])
+
+
+def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic") -> ToxicField:
+    """Train on a sample of the texts that ``labels`` marks with 0 or 1; only their rows are read in full."""
+    chosen = F.broadcast(_chosen(labels, key, label))  # SAMPLE_TOXIC + SAMPLE_CLEAN rows at most
+    rows = (docs.select(key, text).join(chosen, key).filter(F.length(text) <= SAMPLE_CHARS)
+            .groupBy(key, "toxic", "draw").agg(F.min(text).alias("text")))  # rows of one key may repeat
+    sample = sorted(rows.select(F.col("toxic") == 0, "draw", "text").collect())
+    return train([row[2].encode() for row in sample], [not row[0] for row in sample])
 
 
 def toxicity(field: ToxicField, text: str = "text") -> Column:
@@ -187,15 +206,14 @@ def toxicity(field: ToxicField, text: str = "text") -> Column:
 
 
 def run_toxicity(spark: SparkSession, folder: str) -> DataFrame:
-    """Toxicity score and number of toxic words of every document.
+    """Toxicity score of every document and the places of its toxic words.
 
     ``held_out`` marks the third of the documents whose labels training never reads.
     """
     docs = read_texts(spark, folder)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    labels = spark.read.parquet(table_path(folder, "labels")).select("doc_id", "toxic")
-    field = fit(docs.filter(~held_out).select("doc_id", "text").join(labels, "doc_id"))
+    labels = spark.read.parquet(table_path(folder, "labels"))
+    field = fit(docs, labels.filter(~held_out))
     return docs.select("doc_id", held_out.alias("held_out"), toxicity(field).alias("_t")).select(
         "doc_id", "held_out", F.col("_t.score").alias("score"),
-        F.when(F.col("_t.score") >= THRESHOLD, 1).otherwise(0).alias("predicted"),
-        F.size("_t.spans").alias("n_toxic_words"))
+        F.when(F.col("_t.score") >= THRESHOLD, 1).otherwise(0).alias("predicted"), F.col("_t.spans").alias("toxic_spans"))

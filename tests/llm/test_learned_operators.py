@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+from itertools import product
 
+import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -48,10 +50,35 @@ def test_toxic_spans_and_odd_texts(spark):
     got = frame(spark, texts).select("doc_id", toxicity.toxicity(field).alias("t")).orderBy("doc_id").collect()
     assert [(s.start, s.end) for s in got[-1].t.spans] == [(5, 11)] and got[-1].t.score > 0.7
     assert all(r.t.score < 0.7 and not r.t.spans for r in got[:-1]) and got[0].t.score == 0
-    empty = toxicity.fit(spark.createDataFrame([], "doc_id bigint, text string, toxic int"))
+    none = spark.createDataFrame([], "doc_id bigint, text string, toxic int")
+    empty = toxicity.fit(none, none)
     assert frame(spark, texts).select(toxicity.toxicity(empty).alias("t")).filter("t.score > 0.5").count() == 0
 
 
+def test_sample_is_drawn_without_texts(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SAMPLE_TOXIC", 50)
+    monkeypatch.setattr(toxicity, "SAMPLE_CLEAN", 300)
+    labels = spark.range(20_000).select(F.col("id").alias("doc_id"), (F.col("id") % 10 == 0).cast("int").alias("toxic"))
+    chosen = toxicity._chosen(labels.union(labels), "doc_id", "toxic").collect()
+    assert sum(r.toxic for r in chosen) == 50 and len(chosen) == len({r.doc_id for r in chosen}) == 350
+
+
+def test_marginals_equal_a_sum_over_all_taggings():
+    rng = np.random.default_rng(5)
+    field = toxicity.ToxicField(rng.normal(size=9), rng.normal(size=(2, 2)))
+    found, first = rng.integers(0, 8, (9, 3)), np.array([0, 4])
+    chance, _ = field.marginals(found, first)
+    own = field.weights[found].sum(axis=1) + field.weights[-1]
+    for low, high in ((0, 4), (4, 9)):
+        weight = {}
+        for tags in product((0, 1), repeat=high - low):
+            moves = sum(field.moves[a, b] for a, b in zip((0, *tags), tags))
+            weight[tags] = np.exp(moves + sum(own[low + i] for i, tag in enumerate(tags) if tag))
+        for i in range(high - low):
+            exact = sum(w for tags, w in weight.items() if tags[i]) / sum(weight.values())
+            assert abs(chance[low + i] - exact) < 1e-9
+
+
 def test_url_rules_and_classifier(spark):
     cases = {
         "http://a.COM/x": ("a.com", "/x", "com/", "allow"), "https://m.example.com/en/1?q=2": ("m.example.com", "/en/1", "example.com/en/", "block"),
