@@ -8,7 +8,9 @@ All pairs at or above the threshold are found, whatever their number:
    buckets than two linked sets can differ in, so linked sets agree on one bucket
    at least. Sets with an equal bucket are joined through the smallest key, and
    what hangs together is a family. N-grams that many documents share do not
-   matter: a bucket also holds the document's own ones.
+   matter: a bucket also holds the document's own ones. Near-copies agree on many
+   buckets, but nearly always also on one of their smallest signatures; those are
+   linked there and nowhere else.
 3. Documents that merely share a passage can meet in a bucket too. Parity sketches,
    about a bit for each n-gram, part them: two sketches never differ in more bits
    than the sets do in n-grams, so no linked pair is parted.
@@ -39,6 +41,8 @@ from paidtrail.llm.words import Words, blocks, chain, read_texts, scramble, slic
 from paidtrail.operators.skew import salted_join
 from paidtrail.session import checkpoint_dir
 
+#: Smallest signatures by which documents know that they are linked elsewhere.
+LEADS = 3
 #: N-grams that the texts of one group hold together; a longer text forms a group of its own.
 GROUP_NGRAMS = 200_000
 #: N-grams that the sketches of one group stand for.
@@ -159,11 +163,15 @@ class Scheme:
 
 
 def _sign(size: int, percent: int, buckets: int):
-    """Per batch and bucket: signatures, each with its smallest document, and links of the others to that one."""
+    """Per batch and bucket: signatures, each with its smallest document, and links of the others to that one.
+
+    ``others`` holds the smallest signatures of that document, or for links (whose
+    signature is 0) the other document.
+    """
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             texts, ids, seen = text_bytes(batch.column(1)), batch.column(0).to_numpy(), set()
-            signatures, docs = [], []
+            signatures, docs, leads = [], [], []
             for low, high in blocks(texts):
                 hashes, counts = ngram_sets(texts[low:high], size)
                 new = np.zeros(len(counts), bool)
@@ -174,16 +182,30 @@ def _sign(size: int, percent: int, buckets: int):
                 signature, owner = Scheme(percent, max(1, int(counts.max()))).signatures(hashes, counts)
                 signatures.append(signature)
                 docs.append(ids[low + owner])
+                leads.append(_leads(signature, owner))
             signature, doc = _joined(signatures, np.uint64), _joined(docs, np.int64)
+            lead = np.concatenate([np.zeros((0, LEADS), np.uint64), *leads])
             first, other = _stars(signature, doc)
             yield _packed("bucket", (signature[first] % np.uint64(buckets)).astype(np.uint16),
-                          signatures=signature[first], docs=doc[first], others=doc[first])
+                          signatures=signature[first], docs=doc[first], others=lead[first])
             least, more = other
             yield _packed("bucket", (more % buckets).astype(np.uint16),
-                          signatures=np.zeros(len(more), np.uint64), docs=least, others=more)
+                          signatures=np.zeros(len(more), np.uint64), docs=least,
+                          others=np.repeat(more.astype(np.uint64), LEADS).reshape(-1, LEADS))
     return sign
 
 
+def _leads(signature: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """For each entry, the ``LEADS`` smallest signatures of its document; missing ones are the largest number."""
+    order = np.lexsort((signature, owner))
+    count = np.bincount(owner)
+    place = np.arange(len(order)) - np.repeat(np.cumsum(count) - count, count)
+    least = np.full((len(count), LEADS), np.iinfo(np.uint64).max, np.uint64)
+    use = place < LEADS
+    least[owner[order[use]], place[use]] = signature[order[use]]
+    return least[owner]
+
+
 def _stars(signature: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray]]:
     """The entry with the smallest document of each signature, and distinct links from it to the others."""
     order = np.lexsort((doc, signature))
@@ -211,13 +233,32 @@ def spanning_stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return nodes[root[others]], nodes[others]
 
 
+def _unled(signature: np.ndarray, leads: np.ndarray) -> np.ndarray:
+    """The entries that are needed to join the documents of each signature.
+
+    Documents that share a smaller signature are joined by that one. Where leads show
+    it, one of them stands for all.
+    """
+    _, group, times = np.unique(signature, return_inverse=True, return_counts=True)
+    entry = np.flatnonzero(times[group] > 1)
+    at, which = np.nonzero(leads[entry] < signature[entry, None])
+    shared = scramble(leads[entry[at], which] + scramble(signature[entry[at]]))
+    _, shared = np.unique(shared, return_inverse=True)
+    _, joined = spanning_stars(at, len(entry) + shared)
+    needed = np.ones(len(entry), bool)
+    needed[joined[joined < len(entry)]] = False
+    return entry[needed]
+
+
 def _meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links that join the documents which share signatures of a bucket."""
-    kinds = {"signatures": np.uint64, "docs": np.int64, "others": np.int64}
+    kinds = {"signatures": np.uint64, "docs": np.int64, "others": np.uint64}
     for _, (signature, doc, other) in _by_bucket(batches, kinds):
-        known = doc != other
-        _, (least, more) = _stars(signature[~known], doc[~known])
-        a, b = spanning_stars(np.concatenate([least, doc[known]]), np.concatenate([more, other[known]]))
+        other, known = other.reshape(-1, LEADS), signature == 0
+        use = np.flatnonzero(~known)
+        use = use[_unled(signature[use], other[use])]
+        _, (least, more) = _stars(signature[use], doc[use])
+        a, b = spanning_stars(np.concatenate([least, doc[known]]), np.concatenate([more, other[known, 0].view(np.int64)]))
         yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
 
