@@ -9,7 +9,7 @@ to a metrics table next to its output.
 from __future__ import annotations
 
 import logging
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -31,6 +31,8 @@ _log = logging.getLogger(__name__)
 # hash of lead_id so the split is the same on every run and every cluster.
 HOLDOUT_BUCKETS = 5
 FORECAST_DAYS = 14
+# Score of every lead while no closed lead shows how leads end.
+UNKNOWN_SCORE = 0.5
 
 
 # ---------------------------------------------------------- purchase propensity
@@ -81,18 +83,20 @@ def lead_purchase_propensity(features: DataFrame) -> tuple[DataFrame, DataFrame]
     The model is fitted on closed leads outside the hold-out set; quality is
     the area under the ROC curve on the held-out closed leads. Fitting and
     scoring pass over ``features`` several times, so pass a stored table
-    rather than the raw-table plan.
+    rather than the raw-table plan. Without closed leads to learn from, every
+    lead scores ``UNKNOWN_SCORE`` and the quality is NULL.
     """
-    spark = features.sparkSession
     labelled = features.filter(F.col("label").isNotNull())
-    model = propensity_pipeline().fit(labelled.filter(~F.col("held_out")))
-    held = model.transform(labelled.filter(F.col("held_out")))
-    auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(held)
-    _log.info("lead purchase propensity: hold-out AUC %.4f", auc)
-    scores = (model.transform(features)
-              .select("lead_id", vector_to_array("probability")[1].cast("double").alias("purchase_score")))
-    quality = spark.createDataFrame([("area_under_roc", float(auc))], "metric string, value double")
-    return scores, quality
+    training, held = labelled.filter(~F.col("held_out")), labelled.filter(F.col("held_out"))
+    score, auc = F.lit(UNKNOWN_SCORE), None
+    if not training.isEmpty():
+        model = propensity_pipeline().fit(training)
+        if not held.isEmpty():
+            auc = float(BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(model.transform(held)))
+        features, score = model.transform(features), vector_to_array("probability")[1].cast("double")
+    _log.info("lead purchase propensity: hold-out AUC %s", auc)
+    quality = features.sparkSession.createDataFrame([("area_under_roc", auc)], "metric string, value double")
+    return features.select("lead_id", score.alias("purchase_score")), quality
 
 
 def run_lead_purchase_propensity(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,9 +139,14 @@ def daily_visitors_forecast(daily: DataFrame, days: int = FORECAST_DAYS,
     history. Quality is the mean absolute error of a model fitted without
     the last ``days`` days of history, measured on those days; it is NULL where
     nothing is left to fit. The history
-    is read several times, so pass a stored table (one row per day).
+    is read several times, so pass a stored table (one row per day). Without
+    paid visitors so far, none are expected.
     """
     spark = daily.sparkSession
+    if daily.isEmpty():
+        coming = [(last_day + timedelta(n + 1), 0.0) for n in range(days)] if last_day else []
+        return (spark.createDataFrame(coming, "day date, forecast_visitors double"),
+                spark.createDataFrame([("backtest_mae", None)], "metric string, value double"))
     first = daily.agg(F.min("day")).scalar()  # one-value subqueries
     last = daily.agg(F.max("day")).scalar()
     history = _calendar_features(daily, first)
