@@ -259,3 +259,26 @@ def test_time_decay_credit_halves_per_week(spark):
     expected = [(2 / 3 + w_ya / s, 2 / 3, 200.0), (1 / 3 + w_vk / s, 1 / 3, 100.0), (1 / s, 0.0, 0.0)]
     for row, want in zip(got, expected):
         assert row[3:] == pytest.approx(want)
+
+
+@pytest.mark.parametrize("half_life_days", [7.0, 0.05])
+def test_time_decay_credit_over_any_number_of_half_lives(spark, half_life_days):
+    from paidtrail.operators.multitouch import time_decay_credit
+    start = dt.datetime(2024, 1, 1)
+    touches = [("a", dt.datetime(1970, 1, 5), "old", "cpc", "x"), ("a", dt.datetime(1999, 1, 5), "mid", "cpc", "x")]
+    touches += [("a", start + dt.timedelta(hours=7 * i), f"s{i % 5}", "cpc", "x") for i in range(250)]
+    leads = [("a", "old", 4, dt.datetime(1985, 1, 1), None, 1), ("a", "mid", 4, dt.datetime(2020, 1, 1), None, 1)]
+    leads += [("a", f"L{i}", i, start + dt.timedelta(hours=41 * i + 3), None, 142) for i in range(40)]
+    want = {}
+    for _, _, amount, created, _, _ in leads:
+        ages = [(source, (created - at) / dt.timedelta(days=half_life_days)) for _, at, source, _, _ in touches if at <= created]
+        newest = min(age for _, age in ages)
+        weights = [(source, 2.0 ** max(newest - age, -1000)) for source, age in ages]
+        for source, weight in weights:
+            lead, revenue = want.get(source, (0, 0))
+            share = weight / sum(w for _, w in weights)
+            want[source] = (lead + share, revenue + share * amount)
+    got = {r.utm_source: r for r in time_decay_credit(visits_df(spark, touches), leads_df(spark, leads), half_life_days=half_life_days).collect()}
+    assert set(got) == set(want)
+    for source, (lead, revenue) in want.items():
+        assert (got[source].lead_credit, got[source].revenue_credit) == pytest.approx((lead, revenue))
