@@ -9,7 +9,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paidtrail.plans import audits, budget, dashboard, economics, jobs, leads, marts, models, multitouch, sketches
+from paidtrail.plans import (acquisition, audience, audits, budget, dashboard, economics, jobs, leads, marts, models,
+                             multitouch, sales, sketches)
 from paidtrail.sources import ingest
 from paidtrail.streaming import reports as streaming
 
@@ -78,6 +79,14 @@ REPORTS: dict[str, Job] = {
     "budget_response_by_source": budget.run_budget_response_by_source,
     "spend_organic_correlation": budget.run_spend_organic_correlation,
     "utm_key_mismatches": budget.run_utm_key_mismatches,
+    # sales work, lead costs and audiences
+    "leads_in_status_by_day": sales.run_leads_in_status_by_day,
+    "open_pipeline_forecast": sales.run_open_pipeline_forecast,
+    "export_sales_to_ad_networks": sales.run_export_sales_to_ad_networks,
+    "lead_acquisition_cost": acquisition.run_lead_acquisition_cost,
+    "campaign_audience_overlap": audience.run_campaign_audience_overlap,
+    "lead_probability_curve": audience.run_lead_probability_curve,
+    "revenue_per_visitor_interval": audience.run_revenue_per_visitor_interval,
     # ingestion, exports and batch jobs
     "ingest_visits": ingest.run_ingest_visits,
     "ingest_leads": ingest.run_ingest_leads,
