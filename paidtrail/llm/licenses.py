@@ -67,8 +67,13 @@ class Template:
     def prefix(self) -> np.ndarray:
         return self.words[:len(self.words) - self.needed + 1]
 
-    def best_blocks(self, words: Words) -> Iterator[tuple[int, float, int]]:
-        """(text, containment, first word) of the best matching block of each text that has one."""
+    def matching_blocks(self, words: Words) -> Iterator[tuple[int, float, int, int, int]]:
+        """All matching blocks, one row for each stretch of neighbouring ones.
+
+        A row has the text, the best block's containment and start, and the starts of
+        the first and the last block of the stretch; each start between them matches too.
+        Of equally good blocks the first is the best.
+        """
         rare = np.flatnonzero(np.isin(words.hash, self.prefix))
         rare = rare[words.counts[words.text_of[rare]] >= self.needed]
         if not len(rare):
@@ -86,10 +91,13 @@ class Template:
         change = np.bincount(low, minlength=len(words) + 1) - np.bincount(place + 1, minlength=len(words) + 1)
         held = np.cumsum(change)[:-1]
         start = np.flatnonzero(held >= self.needed)
-        for text in np.unique(words.text_of[start]).tolist():
-            own = start[words.text_of[start] == text]
-            best = own[np.argmax(held[own])]
-            yield text, float(held[best] / len(self.words)), int(best - words.first[text])
+        text = words.text_of[start]
+        cut = np.flatnonzero((np.diff(start, prepend=-2) > 1) | (np.diff(text, prepend=-1) != 0))
+        for low, high in zip(cut.tolist(), [*cut[1:].tolist(), len(start)]):
+            best = start[low + np.argmax(held[start[low:high]])]
+            offset = words.first[text[low]]
+            yield (int(text[low]), float(held[best] / len(self.words)),
+                   *(int(at - offset) for at in (best, start[low], start[high - 1])))
 
 
 def order_templates(docs: DataFrame, text: str = "text", templates: Sequence[tuple[str, str]] = TEMPLATES,
@@ -116,16 +124,17 @@ def order_templates(docs: DataFrame, text: str = "text", templates: Sequence[tup
 
 
 _PLACE = pa.struct([("label", pa.string()), ("start", pa.int64())])
-_MATCH = pa.struct([("label", pa.string()), ("score", pa.float64()), ("start", pa.int64())])
+_MATCH = pa.struct([("label", pa.string()), ("score", pa.float64()), ("start", pa.int64()), ("first", pa.int64()), ("last", pa.int64())])
 _RESULT = ("struct<n_words: bigint, places: array<struct<label: string, start: bigint>>, "
-           "matches: array<struct<label: string, score: double, start: bigint>>>")
+           "matches: array<struct<label: string, score: double, start: bigint, first: bigint, last: bigint>>>")
 
 
 def license_marks(templates: Sequence[Template], text: str = "text",
                   phrases: Sequence[tuple[str, str]] = PHRASES) -> Column:
-    """A struct of the word count, all places of the phrases and the best block of each matching template.
+    """A struct of the word count, all places of the phrases and all blocks that match a template.
 
-    Places count words from 0.
+    Neighbouring blocks share one entry: the best one's score and ``start``, and the
+    starts of the ``first`` and the ``last``. Places count words from 0.
     """
     sought = [(label, len(h), chain(h, len(h))[0]) for phrase, label in phrases for h in [_hashes(phrase)]]
 
@@ -140,8 +149,8 @@ def license_marks(templates: Sequence[Template], text: str = "text",
                     t = int(words.text_of[i])
                     placed[t].append({"label": label, "start": i - int(words.first[t])})
             for template in templates:
-                for t, score, start in template.best_blocks(words):
-                    matched[t].append({"label": template.label, "score": score, "start": start})
+                for t, score, start, first, last in template.matching_blocks(words):
+                    matched[t].append({"label": template.label, "score": score, "start": start, "first": first, "last": last})
             counts.append(words.counts)
             places += placed
             matches += matched
