@@ -19,11 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paidtrail.operators.attribution import assemble, credited_leads, winning_visits
-from paidtrail.plans.jobs import input_fingerprint
 from paidtrail.sources import schemas
 from paidtrail.sources.store import publish_version, read_published
 from paidtrail.streaming.runner import (day_column, run_foreach_batch_stream, run_upserting_stream,
-                                        stream_table)
+                                        stream_key, stream_table)
 
 _ACTIVITY_PATTERNS = ("vk", "ya")
 
@@ -78,21 +77,21 @@ def ad_spend_updates(feeds: dict[str, DataFrame]) -> DataFrame:
 
 def run_stream_visitors_by_day(spark: SparkSession, folder: str) -> DataFrame:
     updates = visitors_by_day_updates(stream_table(spark, folder, "visits"))
-    out = run_upserting_stream(spark, "visitors_by_day", input_fingerprint(spark, folder), updates,
+    out = run_upserting_stream(spark, "visitors_by_day", stream_key(spark, "visitors_by_day", folder, ["visits"]), updates,
                                ["visit_date"], ["visit_date", "visitor_count"])
     return out.orderBy("visit_date")
 
 
 def run_stream_leads_by_day(spark: SparkSession, folder: str) -> DataFrame:
     updates = leads_by_day_updates(stream_table(spark, folder, "leads"))
-    out = run_upserting_stream(spark, "leads_by_day", input_fingerprint(spark, folder), updates,
+    out = run_upserting_stream(spark, "leads_by_day", stream_key(spark, "leads_by_day", folder, ["leads"]), updates,
                                ["creation_date"], ["creation_date", "leads_count"])
     return out.orderBy("creation_date")
 
 
 def run_stream_campaign_activity_by_day(spark: SparkSession, folder: str) -> DataFrame:
     updates = campaign_activity_updates(stream_table(spark, folder, "visits"))
-    out = run_upserting_stream(spark, "campaign_activity_by_day", input_fingerprint(spark, folder), updates,
+    out = run_upserting_stream(spark, "campaign_activity_by_day", stream_key(spark, "campaign_activity_by_day", folder, ["visits"]), updates,
                                ["visit_date"], ["visit_date", "visitor_count", "campaign_count"])
     return out.orderBy("visit_date")
 
@@ -100,7 +99,7 @@ def run_stream_campaign_activity_by_day(spark: SparkSession, folder: str) -> Dat
 def run_stream_ad_spend_daily(spark: SparkSession, folder: str) -> DataFrame:
     feeds = {name: stream_table(spark, folder, name) for name in schemas.AD_FEEDS}
     keys = ["feed", "campaign_date", *schemas.UTM_KEYS]
-    out = run_upserting_stream(spark, "ad_spend_daily", input_fingerprint(spark, folder),
+    out = run_upserting_stream(spark, "ad_spend_daily", stream_key(spark, "ad_spend_daily", folder, schemas.AD_FEEDS),
                                ad_spend_updates(feeds), keys, [*keys, "daily_spent"])
     return out.orderBy("feed", "campaign_date", *schemas.UTM_KEYS)
 
@@ -201,7 +200,7 @@ def run_stream_last_paid_click(spark: SparkSession, folder: str,
     events = _as_events(stream_table(spark, folder, "visits", max_files_per_trigger),
                         stream_table(spark, folder, "leads", max_files_per_trigger))
     location = run_foreach_batch_stream(
-        spark, "last_paid_click", run_key or input_fingerprint(spark, folder), events,
+        spark, "last_paid_click", run_key or stream_key(spark, "last_paid_click", folder, ["visits", "leads"]), events,
         lambda batch, batch_id, loc: apply_mart_batch(spark, batch, batch_id, loc))
     mart = read_published(spark, f"{location}/mart")
     if mart is None:

@@ -5,7 +5,7 @@ is a streaming aggregation in update mode; ``foreachBatch`` upserts the
 changed keys into a published table (a new complete version per micro-batch),
 so readers never see a half-applied batch. Progress lives in a checkpoint
 folder under the session's ``spark.checkpoint.dir``: a restart resumes from
-the last committed batch, and because update mode hands over each changed
+the last committed batch and reads only files added since, and because update mode hands over each changed
 key's full new value (not a delta), replaying a batch after a failure writes
 the same rows again and counts nothing twice.
 
@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from paidtrail.session import checkpoint_dir, tables_dir
 from paidtrail.sources import schemas
-from paidtrail.sources.store import is_directory, publish_version, read_published
+from paidtrail.sources.store import file_statuses, is_directory, publish_version, read_published
 from paidtrail.sources.tables import table_path
 
 _log = logging.getLogger(__name__)
@@ -81,6 +82,27 @@ def stream_locations(spark: SparkSession, name: str, run_key: str) -> tuple[str,
     return table, f"{checkpoint_dir(spark)}/paidtrail-streams-{STATE_LAYOUT}/{name}/{run_key}-{owner}"
 
 
+def stream_key(spark: SparkSession, name: str, folder: str, tables: Sequence[str]) -> str:
+    """The key under which a report over these tables goes on where it stopped.
+
+    It stays the same while files are only added, so a later run reads just those. If a
+    file that was there before has been replaced or removed, what was counted from it
+    cannot be taken back: the report gets a new key and starts afresh.
+    """
+    files = {status for table in tables for status in file_statuses(spark, table_path(folder, table))
+             if not status[0].rsplit("/", 1)[-1].startswith(("_", "."))}
+    place = hashlib.sha256(repr((folder.rstrip("/"), *tables)).encode()).hexdigest()[:12]
+    record = f"{tables_dir(spark)}/streams-{STATE_LAYOUT}/{name}/inputs-{place}"
+    known = read_published(spark, record)
+    before = known.collect() if known is not None else []
+    seen = {(r.path, r.size, r.modified) for r in before}
+    key = before[0].run_key if before and seen <= files else uuid.uuid4().hex[:16]
+    if seen != files and files:
+        rows = [(key, *status) for status in sorted(files)]
+        publish_version(spark.createDataFrame(rows, "run_key string, path string, size bigint, modified bigint").coalesce(1), record)
+    return key
+
+
 def run_upserting_stream(spark: SparkSession, name: str, run_key: str, updates: DataFrame,
                          keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Run an update-mode stream to the end of its input and return the table.
@@ -92,8 +114,10 @@ def run_upserting_stream(spark: SparkSession, name: str, run_key: str, updates:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        current = read_published(spark, location)
-        merged = upsert_by_keys(current, batch.select(*columns), keys)
+        # Stored first, so that the stateful part of the query runs once however often its rows are used.
+        staged = f"{location}/_staged/batch={batch_id:012d}"
+        batch.select(*columns).write.mode("overwrite").parquet(staged)
+        merged = upsert_by_keys(read_published(spark, location), spark.read.parquet(staged), keys)
         publish_version(merged, location)
         _log.info("%s: batch %d published", name, batch_id)
 
