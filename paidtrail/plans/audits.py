@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from paidtrail.functions.columns import (PURCHASE_REASON, WON_STATUS, day, day_of_week,
                                          is_paid, is_purchase, source_label, week_start)
 from paidtrail.operators.attribution import winning_visits
+from paidtrail.operators.skew import salted_join
 from paidtrail.operators.spend import tag_feeds
 from paidtrail.plans.marts import last_paid_click_mart
 from paidtrail.sources import schemas
@@ -61,7 +62,7 @@ def unattributed_leads(visits: DataFrame, leads: DataFrame) -> DataFrame:
     winners = winning_visits(visits).select("visitor_id", F.col("visit_date").alias("_won_at")) \
         .withColumn("_paid", F.lit(True))
     lost = distinct_leads(leads).join(credited, "lead_id", "left_anti")
-    lost = lost.join(known, "visitor_id", "left").join(winners, "visitor_id", "left")
+    lost = salted_join(lost, known.join(winners, "visitor_id", "left"), ["visitor_id"], ["lead_id"], how="left")
     reason = (F.when(F.col("visitor_id").isNull() | F.col("_known").isNull(), F.lit("no_visitor"))
               .when(F.col("_paid").isNull(), F.lit("no_paid_visit"))
               .when(F.col("_won_at").isNull() | (F.col("_won_at") > F.col("created_at")),
@@ -273,18 +274,15 @@ def first_visit_cohort_conversion(visits: DataFrame, leads: DataFrame,
                                   won_status: int = WON_STATUS) -> DataFrame:
     """Weekly first-visit cohorts: visitors, those with a later lead, those who bought."""
     firsts = first_visits(visits)
-    later = (leads.filter(F.col("visitor_id").isNotNull())
-             .select("visitor_id", "created_at", "status_id")
-             .join(firsts, "visitor_id")
-             .filter(F.col("created_at") >= F.col("first_visit"))
-             .groupBy("visitor_id")
-             .agg(F.lit(True).alias("has_lead"),
-                  F.max((F.col("status_id") == F.lit(won_status)).cast("int")).alias("bought")))
-    return (firsts.join(later, "visitor_id", "left")
+    # A visitor has a later lead exactly if the latest one is, so one row per visitor is joined.
+    latest = leads.groupBy("visitor_id").agg(
+        F.max("created_at").alias("lead_at"),
+        F.max(F.when(F.col("status_id") == F.lit(won_status), F.col("created_at"))).alias("bought_at"))
+    return (firsts.join(latest, "visitor_id", "left")
             .groupBy(week_start("first_visit").alias("cohort_week"))
             .agg(F.count(F.lit(1)).alias("visitors"),
-                 F.count(F.col("has_lead")).alias("with_lead"),
-                 F.count(F.when(F.col("bought") == 1, F.lit(1))).alias("with_purchase"))
+                 F.count(F.when(F.col("lead_at") >= F.col("first_visit"), F.lit(1))).alias("with_lead"),
+                 F.count(F.when(F.col("bought_at") >= F.col("first_visit"), F.lit(1))).alias("with_purchase"))
             .orderBy("cohort_week"))
 
 
