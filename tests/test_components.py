@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paidtrail.operators.attribution import attribute
+from paidtrail.operators.lags import lag_pairs
 from paidtrail.operators.multitouch import markov_credit, shapley_credit, channel_touches, conversions
 from paidtrail.operators.skew import HOT_KEY_PARTS_CONF
 from paidtrail.plans import dashboard, jobs, marts, models, sketches
@@ -130,6 +131,13 @@ def test_sketch_estimates_within_five_percent(spark):
     assert set(exact_days) == {r.visit_date for r in sketches.approx_visitors_by_day(visits).collect()}
 
 
+def test_estimated_days_to_close_lie_at_the_ninth_decile(spark, small_dir):
+    visits, leads = read_visits(spark, small_dir), read_leads(spark, small_dir)
+    days = sorted(r.days_passed for r in lag_pairs(visits, leads).select("days_passed").collect())
+    estimate = sketches.approx_days_to_close_p90(visits, leads).first()[0]
+    assert len(days) >= 9 and estimate == days[(9 * len(days) + 9) // 10 - 1]
+
+
 def test_shapley_matches_subset_enumeration(spark, small_dir):
     visits, leads = read_visits(spark, small_dir), read_leads(spark, small_dir)
     conv = {r.visitor_id: r.converted_at for r in conversions(leads).collect()}
