@@ -52,7 +52,7 @@ def test_spread_join_returns_the_rows_of_a_join_and_spreads_one_key(spark, table
         spark.conf.set("spark.sql.adaptive.enabled", held)
 
 
-@pytest.mark.parametrize("model", [linear_credit, position_based_credit])
+@pytest.mark.parametrize("model", [linear_credit, position_based_credit, time_decay_credit])
 def test_credit_models_read_stored_touches_instead_of_the_visits(tables, model):
     visits, leads, *_ = tables
     credit = model(visits, leads)
