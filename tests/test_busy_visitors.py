@@ -52,9 +52,34 @@ def test_spread_join_returns_the_rows_of_a_join_and_spreads_one_key(spark, table
         spark.conf.set("spark.sql.adaptive.enabled", held)
 
 
+@pytest.mark.parametrize("report", ["transitions"])
+def test_clicks_of_a_busy_visitor_are_spread_before_they_meet_its_leads(tables, report):
+    visits, leads, changes, ads = tables
+    clicks = paid_clicks(visits)
+    df = {"latest_clicks": lambda: latest_clicks(visits, leads), "conversion_paths": lambda: conversion_paths(visits, leads),
+          "sales": lambda: sales_with_click_ids(visits, leads, changes),
+          "lead_cost": lambda: lead_acquisition_cost(clicks, leads, click_prices(clicks, ads)),
+          "transitions": lambda: path_transitions(visits, leads)}[report]()
+    joins = [line for line in plan(df).splitlines() if "Join" in line and "visitor_id" in line]
+    assert any("_paidtrail_salt" in line for line in joins)
+    assert df.count() > 0
+
+
 @pytest.mark.parametrize("model", [linear_credit, position_based_credit, time_decay_credit])
 def test_credit_models_read_stored_touches_instead_of_the_visits(tables, model):
     visits, leads, *_ = tables
     credit = model(visits, leads)
     assert "landing_page" not in plan(credit)
     assert credit.agg(F.round(F.sum("lead_credit"), 6)).first()[0] == 11
+
+
+def test_transitions_within_and_between_hours(spark):
+    visits = spark.createDataFrame([(v, m, "", s, "cpc", "c", None) for v, m, s in [
+        ("a", 0, "vk"), ("a", 10, "vk"), ("a", 20, "yandex"), ("a", 130, "vk"), ("a", 140, "yandex"), ("a", 400, "vk"),
+        ("b", 5, "yandex"), ("b", 5, "yandex"), ("b", 70, "vk")]], "visitor_id string, m int, landing_page string, "
+        "source string, medium string, campaign string, content string").withColumn(
+            "visit_date", F.expr("timestamp_ntz '2024-03-01 00:00:00' + make_dt_interval(0, 0, m, 0)"))
+    leads = spark.sql("SELECT 'a' AS visitor_id, timestamp_ntz '2024-03-01 03:00:00' AS created_at, 142L AS status_id")
+    got = {(r.src.strip("\x01"), r.dst.strip("\x01")): r.transitions for r in path_transitions(visits, leads).collect()}
+    assert got == {("start", "Vkontakte"): 1, ("Vkontakte", "Vkontakte"): 1, ("Vkontakte", "Yandex"): 2, ("Yandex", "Vkontakte"): 2, ("Yandex", "conversion"): 1,
+                   ("start", "Yandex"): 1, ("Yandex", "Yandex"): 1, ("Vkontakte", "none"): 1}
