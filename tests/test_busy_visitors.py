@@ -73,6 +73,15 @@ def test_credit_models_read_stored_touches_instead_of_the_visits(tables, model):
     assert credit.agg(F.round(F.sum("lead_credit"), 6)).first()[0] == 11
 
 
+def test_model_comparison_stores_the_touches_once(tables, monkeypatch):
+    from paidtrail.operators import multitouch
+    written, write = [], multitouch.write_table
+    monkeypatch.setattr(multitouch, "write_table", lambda df, name: written.append(name) or write(df, name))
+    rows = attribution_model_comparison(*tables[:2]).collect()
+    assert sorted(written) == ["lead_touches", "timed_leads"]
+    assert round(sum(r.linear for r in rows), 6) == round(sum(r.markov for r in rows), 6) == 11
+
+
 def test_transitions_within_and_between_hours(spark):
     visits = spark.createDataFrame([(v, m, "", s, "cpc", "c", None) for v, m, s in [
         ("a", 0, "vk"), ("a", 10, "vk"), ("a", 20, "yandex"), ("a", 130, "vk"), ("a", 140, "yandex"), ("a", 400, "vk"),
