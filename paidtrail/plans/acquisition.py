@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from paidtrail.functions.columns import day, is_paid
 from paidtrail.operators.nextlead import sums_by_next_lead
+from paidtrail.operators.skew import spread_join
 from paidtrail.operators.spend import consolidate_spend
 from paidtrail.plans.audits import distinct_leads
 from paidtrail.sources.schemas import UTM_KEYS
@@ -40,7 +41,7 @@ def click_prices(clicks: DataFrame, ads: Mapping[str, DataFrame]) -> DataFrame:
 def lead_acquisition_cost(clicks: DataFrame, leads: DataFrame, prices: DataFrame) -> DataFrame:
     """Every lead with the number and cost of the clicks between its visitor's lead before it and itself."""
     leads = distinct_leads(leads).select("lead_id", "visitor_id", "status_id", "amount", "created_at")
-    led = (clicks.join(leads.select("visitor_id").distinct(), "visitor_id", "left_semi")
+    led = (spread_join(clicks, leads.select("visitor_id").distinct(), "visitor_id", "visit_date", "left_semi")
            .join(prices.select("day", *_KEY, "price"), ["day", *_KEY], "left")
            .select("visitor_id", "visit_date", F.coalesce("price", F.lit(0.0)).alias("cost")))
     return (leads.join(sums_by_next_lead(led, leads), "lead_id", "left")
