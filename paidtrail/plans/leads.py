@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from paidtrail.functions.columns import LOST_STATUS, WON_STATUS, day, epoch_micros, is_purchase, source_label
 from paidtrail.operators.asof import dated_clicks, latest_clicks
+from paidtrail.operators.skew import spread_join
 from paidtrail.plans.audits import distinct_leads
 from paidtrail.plans.marts import last_paid_click_mart
 from paidtrail.sources.store import write_table
@@ -50,7 +51,7 @@ def conversion_paths(visits: DataFrame, leads: DataFrame) -> DataFrame:
     spread over tasks, and only changes of channel are brought together.
     """
     leads = distinct_leads(leads).filter("visitor_id IS NOT NULL AND created_at IS NOT NULL")
-    clicks = dated_clicks(visits.join(leads.select("visitor_id").distinct(), "visitor_id", "left_semi"))
+    clicks = dated_clicks(spread_join(visits, leads.select("visitor_id").distinct(), "visitor_id", "visit_date", "left_semi"))
     labels = clicks.select("visitor_id", F.col("visit_date").alias("at"), F.date_trunc("hour", "visit_date").alias("hour"),
                            F.coalesce(source_label("source"), F.lit("(none)")).alias("label")).distinct()
     changes = _without_repeats(_without_repeats(labels, "visitor_id", "hour"), "visitor_id")
