@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paidtrail.functions.columns import epoch_micros, is_paid, nulls_last_key
+from paidtrail.operators.skew import spread_join
 
 CLICK = ("visit_date", "source", "medium", "campaign")
 _HOUR = ("visitor_id", "_hour")
@@ -35,7 +36,7 @@ def latest_clicks(visits: DataFrame, leads: DataFrame) -> DataFrame:
     """
     leads = leads.filter(F.col("visitor_id").isNotNull() & F.col("created_at").isNotNull())
     buyers = leads.select("visitor_id").distinct()
-    clicks = (dated_clicks(visits.join(buyers, "visitor_id", "left_semi"))
+    clicks = (dated_clicks(spread_join(visits, buyers, "visitor_id", "visit_date", "left_semi"))
               .select("visitor_id", _hour("visit_date"), F.col("visit_date").alias("at"), F.struct(*CLICK).alias("click")))
     moments = leads.select("visitor_id", _hour("created_at"), F.col("created_at").alias("at"), "lead_id")
 
