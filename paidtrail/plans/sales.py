@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from paidtrail.functions.columns import LOST_STATUS, WON_STATUS, day, epoch_micros, is_purchase, source_label
 from paidtrail.operators.asof import CLICK, latest_clicks
+from paidtrail.operators.skew import spread_join
 from paidtrail.plans.audits import distinct_leads
 from paidtrail.plans.leads import latest_status
 from paidtrail.sources.export import WRITE_OPTIONS, export_location
@@ -81,8 +82,9 @@ def sales_with_click_ids(visits: DataFrame, leads: DataFrame, changes: DataFrame
                .select("lead_id", "visitor_id", "amount", *[f"click.{c}" for c in CLICK]))
     # The names of the channel columns are told apart, since they may be NULL on both sides.
     parts = [F.col(c).alias(f"_{c}") for c in CLICK[1:]]
-    ids = (visits.withColumn("click_ref", F.nullif(F.regexp_extract("landing_page", "[?&]click_ref=([^&#]*)", 1), F.lit("")))
-           .filter("click_ref IS NOT NULL").join(sales.select("visitor_id").distinct(), "visitor_id", "left_semi")
+    with_id = (visits.withColumn("click_ref", F.nullif(F.regexp_extract("landing_page", "[?&]click_ref=([^&#]*)", 1), F.lit("")))
+               .filter("click_ref IS NOT NULL"))
+    ids = (spread_join(with_id, sales.select("visitor_id").distinct(), "visitor_id", "visit_date", "left_semi")
            .groupBy("visitor_id", "visit_date", *parts).agg(F.min("click_ref").alias("click_ref"))
            .withColumnsRenamed({"visitor_id": "_visitor_id", "visit_date": "_visit_date"}))
     same = (F.col("visitor_id") == F.col("_visitor_id")) & (F.col("visit_date") == F.col("_visit_date"))

@@ -52,7 +52,7 @@ def test_spread_join_returns_the_rows_of_a_join_and_spreads_one_key(spark, table
         spark.conf.set("spark.sql.adaptive.enabled", held)
 
 
-@pytest.mark.parametrize("report", ["transitions", "lead_cost", "conversion_paths", "latest_clicks"])
+@pytest.mark.parametrize("report", ["transitions", "lead_cost", "conversion_paths", "latest_clicks", "sales"])
 def test_clicks_of_a_busy_visitor_are_spread_before_they_meet_its_leads(tables, report):
     visits, leads, changes, ads = tables
     clicks = paid_clicks(visits)
