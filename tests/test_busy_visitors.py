@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +11,8 @@ from paidtrail.operators.asof import latest_clicks
 from paidtrail.operators.multitouch import linear_credit, path_transitions, position_based_credit, time_decay_credit
 from paidtrail.operators.skew import spread_join
 from paidtrail.plans.acquisition import click_prices, lead_acquisition_cost, paid_clicks
-from paidtrail.plans.leads import conversion_paths
+from paidtrail.plans.budget import ad_spend_payback
+from paidtrail.plans.leads import conversion_paths, last_paid_click_per_lead
 from paidtrail.plans.multitouch import attribution_model_comparison
 from paidtrail.plans.sales import sales_with_click_ids
 from paidtrail.sources import schemas
@@ -27,7 +30,8 @@ def tables(spark):
         "cast(id as string) as lead_id", "if(id = 10, 'busy', concat('v', id)) as visitor_id", "100L as amount",
         at.format("3500") + " as created_at", "'Успешная продажа' as closing_reason", "142L as status_id", "'group' as learning_format")
     changes = leads.selectExpr("lead_id", "created_at as changed_at", "status_id")
-    ads = {name: spark.createDataFrame([], schemas.AD_SPEND) for name in schemas.AD_FEEDS}
+    ads = {name: spark.createDataFrame([(1, 1, "c", "vk", "cpc", "c", None, datetime(2024, 3, 1), 50)], schemas.AD_SPEND)
+           for name in schemas.AD_FEEDS}
     return visits, leads, changes, ads
 
 
@@ -52,14 +56,15 @@ def test_spread_join_returns_the_rows_of_a_join_and_spreads_one_key(spark, table
         spark.conf.set("spark.sql.adaptive.enabled", held)
 
 
-@pytest.mark.parametrize("report", ["transitions", "lead_cost", "conversion_paths", "latest_clicks", "sales"])
+@pytest.mark.parametrize("report", ["transitions", "lead_cost", "conversion_paths", "latest_clicks", "sales", "payback"])
 def test_clicks_of_a_busy_visitor_are_spread_before_they_meet_its_leads(tables, report):
     visits, leads, changes, ads = tables
     clicks = paid_clicks(visits)
     df = {"latest_clicks": lambda: latest_clicks(visits, leads), "conversion_paths": lambda: conversion_paths(visits, leads),
           "sales": lambda: sales_with_click_ids(visits, leads, changes),
           "lead_cost": lambda: lead_acquisition_cost(clicks, leads, click_prices(clicks, ads)),
-          "transitions": lambda: path_transitions(visits, leads)}[report]()
+          "transitions": lambda: path_transitions(visits, leads),
+          "payback": lambda: ad_spend_payback(last_paid_click_per_lead(visits, leads), changes, ads)}[report]()
     joins = [line for line in plan(df).splitlines() if "Join" in line and "visitor_id" in line]
     assert any("_paidtrail_salt" in line for line in joins)
     assert df.count() > 0
