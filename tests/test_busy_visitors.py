@@ -11,7 +11,7 @@ from paidtrail.operators.asof import latest_clicks
 from paidtrail.operators.multitouch import linear_credit, path_transitions, position_based_credit, time_decay_credit
 from paidtrail.operators.skew import spread_join
 from paidtrail.plans.acquisition import click_prices, lead_acquisition_cost, paid_clicks
-from paidtrail.plans.budget import ad_spend_payback
+from paidtrail.plans.budget import ad_spend_payback, daily_response
 from paidtrail.plans.leads import conversion_paths, last_paid_click_per_lead
 from paidtrail.plans.multitouch import attribution_model_comparison
 from paidtrail.plans.sales import sales_with_click_ids
@@ -56,7 +56,7 @@ def test_spread_join_returns_the_rows_of_a_join_and_spreads_one_key(spark, table
         spark.conf.set("spark.sql.adaptive.enabled", held)
 
 
-@pytest.mark.parametrize("report", ["transitions", "lead_cost", "conversion_paths", "latest_clicks", "sales", "payback"])
+@pytest.mark.parametrize("report", ["transitions", "lead_cost", "conversion_paths", "latest_clicks", "sales", "payback", "budget"])
 def test_clicks_of_a_busy_visitor_are_spread_before_they_meet_its_leads(tables, report):
     visits, leads, changes, ads = tables
     clicks = paid_clicks(visits)
@@ -64,7 +64,8 @@ def test_clicks_of_a_busy_visitor_are_spread_before_they_meet_its_leads(tables,
           "sales": lambda: sales_with_click_ids(visits, leads, changes),
           "lead_cost": lambda: lead_acquisition_cost(clicks, leads, click_prices(clicks, ads)),
           "transitions": lambda: path_transitions(visits, leads),
-          "payback": lambda: ad_spend_payback(last_paid_click_per_lead(visits, leads), changes, ads)}[report]()
+          "payback": lambda: ad_spend_payback(last_paid_click_per_lead(visits, leads), changes, ads),
+          "budget": lambda: daily_response(last_paid_click_per_lead(visits, leads), ads)}[report]()
     joins = [line for line in plan(df).splitlines() if "Join" in line and "visitor_id" in line]
     assert any("_paidtrail_salt" in line for line in joins)
     assert df.count() > 0
