@@ -71,6 +71,16 @@ def test_clicks_of_a_busy_visitor_are_spread_before_they_meet_its_leads(tables,
     assert df.count() > 0
 
 
+@pytest.mark.parametrize("report", ["budget"])
+def test_spend_reports_find_the_clicks_of_buyers_spread_over_tasks(tables, report):
+    """Other joins of these reports are salted too, so only those that pick the buyers' clicks count here."""
+    visits, leads, changes, ads = tables
+    lead_mart = last_paid_click_per_lead(visits, leads)
+    df = daily_response(lead_mart, ads) if report == "budget" else ad_spend_payback(lead_mart, changes, ads)
+    picks = [line for line in plan(df).splitlines() if "Join LeftSemi" in line and "visitor_id" in line]
+    assert picks and all("_paidtrail_salt" in line for line in picks)
+
+
 @pytest.mark.parametrize("model", [linear_credit, position_based_credit, time_decay_credit])
 def test_credit_models_read_stored_touches_instead_of_the_visits(tables, model):
     visits, leads, *_ = tables
