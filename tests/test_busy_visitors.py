@@ -71,7 +71,7 @@ def test_clicks_of_a_busy_visitor_are_spread_before_they_meet_its_leads(tables,
     assert df.count() > 0
 
 
-@pytest.mark.parametrize("report", ["budget"])
+@pytest.mark.parametrize("report", ["budget", "payback"])
 def test_spend_reports_find_the_clicks_of_buyers_spread_over_tasks(tables, report):
     """Other joins of these reports are salted too, so only those that pick the buyers' clicks count here."""
     visits, leads, changes, ads = tables
