@@ -35,10 +35,13 @@ def latest_clicks(visits: DataFrame, leads: DataFrame) -> DataFrame:
     medium, campaign; the smallest wins, NULLs last.
     """
     leads = leads.filter(F.col("visitor_id").isNotNull() & F.col("created_at").isNotNull())
+    # No hour is NULL here. The joins by hour filter for that on their branches only; with
+    # the filter on all of them, Spark sees that they are equal and shuffles the clicks once.
+    dated = F.col("_hour").isNotNull()
     buyers = leads.select("visitor_id").distinct()
     clicks = (dated_clicks(spread_join(visits, buyers, "visitor_id", "visit_date", "left_semi"))
-              .select("visitor_id", _hour("visit_date"), F.col("visit_date").alias("at"), F.struct(*CLICK).alias("click")))
-    moments = leads.select("visitor_id", _hour("created_at"), F.col("created_at").alias("at"), "lead_id")
+              .select("visitor_id", _hour("visit_date"), F.col("visit_date").alias("at"), F.struct(*CLICK).alias("click")).filter(dated))
+    moments = leads.select("visitor_id", _hour("created_at"), F.col("created_at").alias("at"), "lead_id").filter(dated)
 
     # Within an instant the winner comes last, and leads come after all its clicks.
     order = ["at", F.col("lead_id").isNotNull(), *[F.col(f"click.{c}").desc_nulls_first() for c in CLICK[1:]]]

@@ -80,7 +80,10 @@ def spread_join(many: DataFrame, few: DataFrame, key: str, spread_by: str, how:
     ``spread_by`` is a column of ``many`` that varies within a key. ``few`` has few rows
     per key, and each of them is repeated ``parts`` times. The result is not laid out by
     the key alone, so that a later window over parts of a key spreads them too.
+
+    Both sides are shuffled. A broadcast would put all repeated rows into the memory of
+    every task, and their number is not part of the size by which Spark picks a broadcast.
     """
     spread = many.withColumn(_SALT, F.pmod(F.hash(spread_by), F.lit(parts)))
     repeated = few.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    return spread.join(repeated, [key, _SALT], how).drop(_SALT)
+    return spread.join(repeated.hint("merge"), [key, _SALT], how).drop(_SALT)

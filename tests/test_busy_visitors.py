@@ -81,6 +81,17 @@ def test_spend_reports_find_the_clicks_of_buyers_spread_over_tasks(tables, repor
     assert picks and all("_paidtrail_salt" in line for line in picks)
 
 
+@pytest.mark.parametrize("report", ["budget"])
+def test_spend_reports_do_not_broadcast_the_repeated_buyers(tables, report):
+    """A task would hold every buyer eight times, although Spark takes their table for a small one."""
+    visits, leads, changes, ads = tables
+    lead_mart = last_paid_click_per_lead(visits, leads)
+    df = daily_response(lead_mart, ads) if report == "budget" else ad_spend_payback(lead_mart, changes, ads)
+    steps = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    picks = [line for line in steps if "LeftSemi" in line and "_paidtrail_salt" in line]
+    assert picks and all("SortMergeJoin" in line for line in picks)
+
+
 @pytest.mark.parametrize("model", [linear_credit, position_based_credit, time_decay_credit])
 def test_credit_models_read_stored_touches_instead_of_the_visits(tables, model):
     visits, leads, *_ = tables
