rebuild_marts_resumable attributes clicks once

Symptom: The rebuild picked every visitor's last paid click and its lead twice, once for the visitor mart and once more for the campaign mart.
Evidence: On 3.1 million visits (0.11 GB) two stages each read all 3.03 million stored visits and shuffled 117 MB with the same aggregation.
Fix: The campaign mart is rolled up from the visitor mart that the step before it has just published.
Effect: at 1 GB of input CPU 907 -> 866 s, shuffle 6.46 -> 4.73 GB, spill 0.00 -> 0.00 GB, read 4.13 -> 3.03 GB, longest task 16 -> 22 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 3627 -> 2846 s, shuffle 39.62 -> 28.69 GB, spill 0.00 -> 0.00 GB, read 24.70 -> 18.15 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 842 -> 737 s, shuffle 5.74 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 2.70 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -156,7 +156,8 @@ def rebuild_marts(spark: SparkSession, folder: str, location: str,
     published for this load is skipped. A stop at any point therefore leaves
     either no version or a whole one; a restart continues with the first
     unpublished step, and its inputs come from the published tables, so two
-    complete runs give identical marts. ``steps`` names the steps to run
+    complete runs give identical marts. The campaign mart is rolled up from the
+    published visitor mart, so clicks are attributed once. ``steps`` names the steps to run
     (a prefix of ``REBUILD_STEPS`` stops early); returns the campaign mart in
     mart order once its step has run, else None.
     """
@@ -182,8 +183,7 @@ def rebuild_marts(spark: SparkSession, folder: str, location: str,
         "leads": lambda: one_row_per_lead(raw.leads),
         "ad_spend": lambda: stacked_spend(raw.ads),
         "visitor_mart": lambda: last_paid_click_mart(built["visits"], built["leads"]),
-        "campaign_mart": lambda: campaign_rollup(attribute(built["visits"], built["leads"]),
-                                                 consolidate_spend(ads())),
+        "campaign_mart": lambda: campaign_rollup(built["visitor_mart"], consolidate_spend(ads())),
     }
     for name in REBUILD_STEPS:
         if name not in steps:

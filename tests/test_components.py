@@ -17,11 +17,13 @@ from paidtrail.operators.skew import HOT_KEY_PARTS_CONF
 from paidtrail.plans import dashboard, jobs, marts, models, sketches
 from paidtrail.sources import schemas
 from paidtrail.sources.ingest import collapse_repeated_rows, one_row_per_lead, stacked_spend
+from paidtrail.sources.store import publish_version
 from paidtrail.sources.tables import MarketingTables, SchemaMismatch, conform, read_leads, read_visits
 from paidtrail.streaming import reports as streaming
 from paidtrail.streaming.runner import run_upserting_stream, stream_table
 from tests.compare import bag_difference
 from tests.conftest import data_root
+from tests.fixtures import WON, feed_df, leads_df, visits_df
 
 
 def bag(df):
@@ -92,6 +94,32 @@ def test_rebuild_resumes_after_a_stop(spark, small_dir, scratch_dir):
     assert not bag_difference(resumed, direct)
 
 
+def test_rebuild_attributes_clicks_once(spark, scratch_dir, monkeypatch):
+    # made-up rows: no visitor, no date, no source, a repeated visit and a lead that comes twice
+    visits = [("a", "2024-03-01 10:00", "vk", "cpc", "x"), ("a", "2024-03-01 10:00", "vk", "cpc", "x"),
+              ("b", None, "ya", "cpc", "y"), ("c", "2024-03-02 10:00", None, "cpc", None),
+              (None, "2024-03-01 10:00", "vk", "cpc", "x"), ("d", "2024-03-01 10:00", "vk", None, "x")]
+    leads = [("a", "1", 10, "2024-03-02 10:00", WON, 142), ("a", "1", 10, "2024-03-02 10:00", WON, 142),
+             ("b", "2", 5, "2024-03-02 10:00", WON, 142), ("c", "3", None, "2024-03-03 10:00", None, 143),
+             (None, "4", 7, "2024-03-03 10:00", WON, 142)]
+    tables = {"visits": visits_df(spark, visits), "leads": leads_df(spark, leads),
+              "vk_ads": feed_df(spark, [("2024-03-01 00:00", "vk", "cpc", "x", 7)]), "ya_ads": feed_df(spark, [])}
+    for name, df in tables.items():
+        df.write.parquet(f"{scratch_dir}/{name}.parquet")
+    read = {}
+
+    def publish(df, location):
+        read[os.path.basename(location)] = {path.split("/")[-3] for path in df.inputFiles()}
+        publish_version(df, location)
+
+    monkeypatch.setattr(jobs, "publish_version", publish)
+    got = bag(jobs.rebuild_marts(spark, scratch_dir, f"{scratch_dir}/rebuild"))
+    assert read["visitor_mart"] == {"visits", "leads"}
+    assert read["campaign_mart"] == {"visitor_mart", "ad_spend"}
+    assert not bag_difference(got, bag(marts.run_campaign_daily_mart(spark, scratch_dir)))
+    assert len(got) == 3
+
+
 def test_stream_with_late_files_matches_batch(spark, odd_dir, scratch_dir):
     # the odd visits split into three files, the last holding rows of every day (late arrivals)
     visits = read_visits(spark, odd_dir)
