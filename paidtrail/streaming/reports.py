stream_last_paid_click ranks the visits of a batch once

Symptom: Every micro-batch picked its visitors' winning clicks twice, once for the table of leads that can still be credited and once for the mart.
Evidence: On 3.1 million visits (0.11 GB) two stages each read all 3.08 million staged visits and shuffled 89 MB with the same aggregation.
Fix: The mart is published first, and the leads still open are then compared with the winners that it names. A stop between the two tables is still repaired by replaying the batch.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 689 -> 540 s, shuffle 2.54 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 4.45 -> 2.61 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 236 -> 268 MB; at 6 GB of input CPU 2613 -> 1933 s, shuffle 15.63 -> 12.46 GB, spill 0.00 -> 0.00 GB, read 26.65 -> 15.66 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 369 -> 403 MB; with hot keys, at 1 GB of input CPU 624 -> 567 s, shuffle 2.29 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 3.93 -> 2.35 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -141,40 +141,60 @@ def _winner_rows(mart: DataFrame) -> DataFrame:
                        F.col("utm_campaign").alias("campaign"), F.lit(None).cast("string").alias("content"))
 
 
+def _touched(visits: DataFrame, leads: DataFrame) -> DataFrame:
+    """Visitors that a batch has rows of."""
+    return visits.select("visitor_id").unionByName(leads.select("visitor_id")).distinct()
+
+
+def _known_leads(open_leads: DataFrame | None, leads: DataFrame, touched: DataFrame) -> DataFrame:
+    """The batch's leads and the open leads of its visitors, each once."""
+    if open_leads is not None:
+        leads = leads.unionByName(open_leads.join(touched, "visitor_id", "left_semi"))
+    return leads.distinct()
+
+
 def merge_mart_batch(mart: DataFrame | None, open_leads: DataFrame | None,
-                     visits: DataFrame, leads: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(mart, open leads) after applying one batch of new visits and leads.
+                     visits: DataFrame, leads: DataFrame) -> DataFrame:
+    """The mart after applying one batch of new visits and leads.
 
     State per visitor is its mart row (the winning paid visit and its lead)
-    plus the leads that could still be credited. A winner only moves to a
-    later visit (or to a NULL date, which wins for good), so a lead created
-    before the current winner can never qualify again and is dropped from
-    the state; leads of visitors without a paid visit yet are kept. Only the
-    visitors the batch touches are recomputed; the work per batch is a pass
-    over the two state tables, which hold one row per visitor and per open
-    lead, never over the visit history.
+    plus the leads that could still be credited. Only the visitors the batch
+    touches are recomputed; the work per batch is a pass over the two state
+    tables, which hold one row per visitor and per open lead, never over the
+    visit history.
     """
-    visits = visits.filter(F.col("visitor_id").isNotNull())
-    leads = leads.filter(F.col("visitor_id").isNotNull())
-    touched = visits.select("visitor_id").unionByName(leads.select("visitor_id")).distinct()
+    touched = _touched(visits, leads)
     if mart is not None:
-        old_winners = _winner_rows(mart.join(touched, "visitor_id", "left_semi"))
-        visits = visits.unionByName(old_winners)
-    if open_leads is not None:
-        leads = leads.unionByName(open_leads.join(touched, "visitor_id", "left_semi"))
-    leads = leads.distinct()
+        visits = visits.unionByName(_winner_rows(mart.join(touched, "visitor_id", "left_semi")))
     winners = winning_visits(visits)
+    leads = _known_leads(open_leads, leads, touched)
     fresh = assemble(winners, credited_leads(winners, leads, "timestamp"), "timestamp")
-    anchor = winners.select("visitor_id", F.col("visit_date").alias("_won_at"), F.lit(True).alias("_paid"))
-    still_open = (leads.join(anchor, "visitor_id", "left")
+    if mart is not None:
+        fresh = mart.join(touched, "visitor_id", "left_anti").unionByName(fresh)
+    return fresh
+
+
+def merge_open_leads(mart: DataFrame, open_leads: DataFrame | None,
+                     visits: DataFrame, leads: DataFrame) -> DataFrame:
+    """The leads that can still be credited, given the mart with the batch applied.
+
+    A winner only moves to a later visit (or to a NULL date, which wins for
+    good), so a lead created before the current winner can never qualify
+    again and is dropped from the state; leads of visitors without a paid
+    visit yet are kept. The mart already names every winner, so the batch's
+    visits are not ranked again.
+    """
+    touched = _touched(visits, leads)
+    anchor = mart.select("visitor_id", F.col("visit_date").alias("_won_at"), F.lit(True).alias("_paid"))
+    if open_leads is not None:
+        anchor = anchor.join(touched, "visitor_id", "left_semi")
+    still_open = (_known_leads(open_leads, leads, touched).join(anchor, "visitor_id", "left")
                   .filter(F.col("_paid").isNull()
                           | (F.col("_won_at").isNotNull() & (F.col("created_at") >= F.col("_won_at"))))
                   .select(*[f.name for f in schemas.LEADS.fields]))
-    if mart is not None:
-        fresh = mart.join(touched, "visitor_id", "left_anti").unionByName(fresh)
     if open_leads is not None:
         still_open = open_leads.join(touched, "visitor_id", "left_anti").unionByName(still_open)
-    return fresh, still_open
+    return still_open
 
 
 def apply_mart_batch(spark: SparkSession, batch: DataFrame, batch_id: int, location: str) -> None:
@@ -187,12 +207,13 @@ def apply_mart_batch(spark: SparkSession, batch: DataFrame, batch_id: int, locat
     """
     staged = f"{location}/_staged/batch={batch_id:012d}"
     batch.write.mode("overwrite").parquet(staged)
-    rows = spark.read.parquet(staged)
-    mart, open_leads = merge_mart_batch(read_published(spark, f"{location}/mart"),
-                                        read_published(spark, f"{location}/open_leads"),
-                                        _visits_of(rows), _leads_of(rows))
-    publish_version(open_leads, f"{location}/open_leads")
+    rows = spark.read.parquet(staged).filter(F.col("visitor_id").isNotNull())
+    visits, leads = _visits_of(rows), _leads_of(rows)
+    open_leads = read_published(spark, f"{location}/open_leads")
+    mart = merge_mart_batch(read_published(spark, f"{location}/mart"), open_leads, visits, leads)
     publish_version(mart.select(*schemas.VISITOR_MART_COLUMNS), f"{location}/mart")
+    publish_version(merge_open_leads(read_published(spark, f"{location}/mart"), open_leads, visits, leads),
+                    f"{location}/open_leads")
 
 
 def run_stream_last_paid_click(spark: SparkSession, folder: str,

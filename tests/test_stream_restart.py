@@ -6,10 +6,11 @@ import os
 
 from paidtrail.plans.marts import last_paid_click_mart
 from paidtrail.session import checkpoint_dir
+from paidtrail.sources.store import publish_version
 from paidtrail.sources.tables import read_leads, read_visits
 from paidtrail.streaming import reports
 from paidtrail.streaming.runner import STATE_LAYOUT, stream_key
-from tests.fixtures import LEADS, VISITS, leads_df, visits_df
+from tests.fixtures import LEADS, VISITS, WON, leads_df, visits_df
 
 
 def visitors(spark, folder):
@@ -47,3 +48,30 @@ def test_visitor_mart_goes_on_with_added_files(spark, scratch_dir):
         got = reports.run_stream_last_paid_click(spark, scratch_dir)
         want = last_paid_click_mart(read_visits(spark, scratch_dir), read_leads(spark, scratch_dir))
         assert sorted(map(str, got.collect())) == sorted(map(str, want.select(*got.columns).collect()))
+
+
+def test_visitor_mart_ranks_the_visits_of_a_batch_once(spark, scratch_dir, monkeypatch):
+    # made-up rows: no visitor, no date, no source, repeats, a late click and a batch without paid clicks
+    batches = [([("a", "2024-03-03 10:00", "vk", "cpc", "x"), ("b", "2024-03-01 10:00", None, "cpc", None),
+                 ("a", "2024-03-09 10:00", "vk", "organic", "x"), (None, "2024-03-01 10:00", "vk", "cpc", "x")],
+                [("a", "1", 10, "2024-03-04 10:00", WON, 142), ("c", "2", None, "2024-03-05 10:00", None, 143)]),
+               ([("a", "2024-03-10 10:00", "vk", "organic", "x"), ("c", "2024-03-01 10:00", "vk", None, "x")],
+                [("a", "1", 10, "2024-03-04 10:00", WON, 142), (None, "3", 5, "2024-03-04 10:00", WON, 142)]),
+               ([("a", "2024-03-01 10:00", "ya", "cpc", "y"), ("b", None, "ya", "cpc", "y"),
+                 ("c", "2024-03-05 10:00", "ya", "cpc", "y"), ("c", "2024-03-05 10:00", "ya", "cpc", "y")],
+                [("b", "4", 7, "2024-03-02 10:00", WON, 142)])]
+    plans = []
+
+    def publish(df, location):
+        if location.endswith("open_leads"):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        publish_version(df, location)
+
+    monkeypatch.setattr(reports, "publish_version", publish)
+    for visits, leads in batches:
+        visits_df(spark, visits).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/visits.parquet")
+        leads_df(spark, leads).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/leads.parquet")
+        got = reports.run_stream_last_paid_click(spark, scratch_dir)
+        want = last_paid_click_mart(read_visits(spark, scratch_dir), read_leads(spark, scratch_dir))
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.select(*got.columns).collect()))
+    assert len(plans) == 3 and not any("medium" in plan for plan in plans)
