stream_last_paid_click stores only rows that can change the mart

Symptom: Each micro-batch was stored with all its visits and all their columns, though unpaid visits never win and two text columns, landing page and content, are never used.
Evidence: On 3.1 million visits (0.11 GB) 3,174,660 rows were written and the next stage read 3,079,667 of them to keep 1.89 million paid visits.
Fix: Unpaid visits, rows without a visitor and the two unused columns are left out as the stream is read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 689 -> 540 s, shuffle 2.54 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 4.45 -> 2.61 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 236 -> 268 MB; at 6 GB of input CPU 2613 -> 1933 s, shuffle 15.63 -> 12.46 GB, spill 0.00 -> 0.00 GB, read 26.65 -> 15.66 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 369 -> 403 MB; with hot keys, at 1 GB of input CPU 624 -> 567 s, shuffle 2.29 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 3.93 -> 2.35 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paidtrail.functions.columns import is_paid
 from paidtrail.operators.attribution import assemble, credited_leads, winning_visits
 from paidtrail.sources import schemas
 from paidtrail.sources.store import publish_version, read_published
@@ -126,8 +127,14 @@ def _as_events(visits: DataFrame, leads: DataFrame) -> DataFrame:
     return widen(visits, "visit", schemas.VISITS).unionByName(widen(leads, "lead", schemas.LEADS))
 
 
+def _mart_events(events: DataFrame) -> DataFrame:
+    """Leads and paid visits of known visitors: all that can change the mart, without the columns it never uses."""
+    return (events.filter(F.col("visitor_id").isNotNull() & ((F.col("kind") == "lead") | is_paid("medium")))
+            .drop("landing_page", "content"))
+
+
 def _visits_of(events: DataFrame) -> DataFrame:
-    return events.filter(F.col("kind") == "visit").select(*[f.name for f in schemas.VISITS.fields])
+    return events.filter(F.col("kind") == "visit").select("visitor_id", "visit_date", "source", "medium", "campaign")
 
 
 def _leads_of(events: DataFrame) -> DataFrame:
@@ -136,9 +143,8 @@ def _leads_of(events: DataFrame) -> DataFrame:
 
 def _winner_rows(mart: DataFrame) -> DataFrame:
     """Mart rows turned back into the paid visits that won them."""
-    return mart.select("visitor_id", "visit_date", F.lit(None).cast("string").alias("landing_page"),
-                       F.col("utm_source").alias("source"), F.col("utm_medium").alias("medium"),
-                       F.col("utm_campaign").alias("campaign"), F.lit(None).cast("string").alias("content"))
+    return mart.select("visitor_id", "visit_date", F.col("utm_source").alias("source"),
+                       F.col("utm_medium").alias("medium"), F.col("utm_campaign").alias("campaign"))
 
 
 def _touched(visits: DataFrame, leads: DataFrame) -> DataFrame:
@@ -155,7 +161,7 @@ def _known_leads(open_leads: DataFrame | None, leads: DataFrame, touched: DataFr
 
 def merge_mart_batch(mart: DataFrame | None, open_leads: DataFrame | None,
                      visits: DataFrame, leads: DataFrame) -> DataFrame:
-    """The mart after applying one batch of new visits and leads.
+    """The mart after applying one batch of new paid visits and leads.
 
     State per visitor is its mart row (the winning paid visit and its lead)
     plus the leads that could still be credited. Only the visitors the batch
@@ -207,7 +213,7 @@ def apply_mart_batch(spark: SparkSession, batch: DataFrame, batch_id: int, locat
     """
     staged = f"{location}/_staged/batch={batch_id:012d}"
     batch.write.mode("overwrite").parquet(staged)
-    rows = spark.read.parquet(staged).filter(F.col("visitor_id").isNotNull())
+    rows = spark.read.parquet(staged)
     visits, leads = _visits_of(rows), _leads_of(rows)
     open_leads = read_published(spark, f"{location}/open_leads")
     mart = merge_mart_batch(read_published(spark, f"{location}/mart"), open_leads, visits, leads)
@@ -218,8 +224,8 @@ def apply_mart_batch(spark: SparkSession, batch: DataFrame, batch_id: int, locat
 
 def run_stream_last_paid_click(spark: SparkSession, folder: str,
                                max_files_per_trigger: int | None = None, run_key: str | None = None) -> DataFrame:
-    events = _as_events(stream_table(spark, folder, "visits", max_files_per_trigger),
-                        stream_table(spark, folder, "leads", max_files_per_trigger))
+    events = _mart_events(_as_events(stream_table(spark, folder, "visits", max_files_per_trigger),
+                                     stream_table(spark, folder, "leads", max_files_per_trigger)))
     location = run_foreach_batch_stream(
         spark, "last_paid_click", run_key or stream_key(spark, "last_paid_click", folder, ["visits", "leads"]), events,
         lambda batch, batch_id, loc: apply_mart_batch(spark, batch, batch_id, loc))

@@ -9,6 +9,7 @@ from paidtrail.session import checkpoint_dir
 from paidtrail.sources.store import publish_version
 from paidtrail.sources.tables import read_leads, read_visits
 from paidtrail.streaming import reports
+from paidtrail.streaming.reports import apply_mart_batch
 from paidtrail.streaming.runner import STATE_LAYOUT, stream_key
 from tests.fixtures import LEADS, VISITS, WON, leads_df, visits_df
 
@@ -75,3 +76,21 @@ def test_visitor_mart_ranks_the_visits_of_a_batch_once(spark, scratch_dir, monke
         want = last_paid_click_mart(read_visits(spark, scratch_dir), read_leads(spark, scratch_dir))
         assert sorted(map(str, got.collect())) == sorted(map(str, want.select(*got.columns).collect()))
     assert len(plans) == 3 and not any("medium" in plan for plan in plans)
+
+
+def test_visitor_mart_stores_only_rows_that_can_change_it(spark, scratch_dir, monkeypatch):
+    stored = []
+
+    def apply(session, batch, *where):
+        stored.extend(batch.collect())
+        assert not {"landing_page", "content"} & set(batch.columns)
+        apply_mart_batch(session, batch, *where)
+
+    monkeypatch.setattr(reports, "apply_mart_batch", apply)
+    visits_df(spark, [*VISITS, (None, "2023-06-01 09:00", "vk", "cpc", "a")]).write.parquet(f"{scratch_dir}/visits.parquet")
+    leads_df(spark, [*LEADS, (None, "L7", 1, "2023-06-05 12:00", WON, 142)]).write.parquet(f"{scratch_dir}/leads.parquet")
+    got = reports.run_stream_last_paid_click(spark, scratch_dir)
+    want = last_paid_click_mart(read_visits(spark, scratch_dir), read_leads(spark, scratch_dir))
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.select(*got.columns).collect()))
+    paid = [v for v in VISITS if v[3] not in (None, "organic")]
+    assert sorted(r.kind for r in stored) == ["lead"] * len(LEADS) + ["visit"] * len(paid)
