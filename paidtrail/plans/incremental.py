@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from paidtrail.functions.columns import day, is_purchase
 from paidtrail.plans.marts import last_paid_click_mart
 from paidtrail.sources.schemas import UTM_KEYS, VISITOR_MART_COLUMNS
+from paidtrail.sources.store import write_table
+
+TOUCHED_VISITORS_TABLE = "touched_visitors"
 
 
 def touched_visitors(new_visits: DataFrame, new_leads: DataFrame) -> DataFrame:
@@ -29,10 +32,11 @@ def upsert_visitor_mart(mart: DataFrame, visits: DataFrame, leads: DataFrame,
     """The mart with every visitor of the new rows recomputed and replaced.
 
     ``visits`` and ``leads`` hold all rows, the new ones included. Only the
-    touched visitors' rows are read for recomputation (a semi-join, which
-    Spark broadcasts when the day's visitor list is small).
+    touched visitors' rows are recomputed. Their list is stored first: the new
+    rows are read once for the three joins with it, and Spark knows its size, so
+    it broadcasts a small list instead of shuffling all visits, leads and mart rows.
     """
-    touched = touched_visitors(new_visits, new_leads)
+    touched = write_table(touched_visitors(new_visits, new_leads), TOUCHED_VISITORS_TABLE)
     fresh = last_paid_click_mart(visits.join(touched, "visitor_id", "left_semi"),
                                  leads.join(touched, "visitor_id", "left_semi"))
     kept = mart.join(touched, "visitor_id", "left_anti")

@@ -15,6 +15,7 @@ from paidtrail.operators.lags import lag_pairs
 from paidtrail.operators.multitouch import markov_credit, shapley_credit, channel_touches, conversions
 from paidtrail.operators.skew import HOT_KEY_PARTS_CONF
 from paidtrail.plans import dashboard, jobs, marts, models, sketches
+from paidtrail.plans.incremental import upsert_visitor_mart
 from paidtrail.sources import schemas
 from paidtrail.sources.ingest import collapse_repeated_rows, one_row_per_lead, stacked_spend
 from paidtrail.sources.store import publish_version
@@ -120,6 +121,30 @@ def test_rebuild_attributes_clicks_once(spark, scratch_dir, monkeypatch):
     assert len(got) == 3
 
 
+def test_upsert_reads_the_new_rows_once(spark, scratch_dir):
+    # made-up rows: the newest day has no visitor, no source, repeats, and a visitor without paid clicks
+    old_visits = [("a", "2024-03-01 10:00", "vk", "cpc", "x"), ("b", None, "ya", "cpc", "y"),
+                  ("d", "2024-03-01 10:00", "vk", "cpc", "x")]
+    new_visits = [("a", "2024-03-05 10:00", None, "cpc", None), ("a", "2024-03-05 10:00", None, "cpc", None),
+                  (None, "2024-03-05 10:00", "vk", "cpc", "x"), ("c", "2024-03-05 10:00", "vk", "organic", "x")]
+    old_leads = [("a", "1", 10, "2024-03-02 10:00", WON, 142), ("d", "2", 5, "2024-03-02 10:00", WON, 142)]
+    new_leads = [("a", "3", None, "2024-03-05 11:00", None, 143), ("b", "4", 7, "2024-03-05 10:00", WON, 142),
+                 (None, "5", 7, "2024-03-05 10:00", WON, 142), ("d", "2", 5, "2024-03-02 10:00", WON, 142)]
+    visits, leads = visits_df(spark, old_visits + new_visits), leads_df(spark, old_leads + new_leads)
+    visits_df(spark, new_visits).write.parquet(f"{scratch_dir}/new_visits")
+    leads_df(spark, new_leads).write.parquet(f"{scratch_dir}/new_leads")
+    news = [spark.read.parquet(f"{scratch_dir}/{name}") for name in ("new_visits", "new_leads")]
+    want = bag(marts.last_paid_click_mart(visits, leads))
+
+    merged = upsert_visitor_mart(marts.last_paid_click_mart(visits_df(spark, old_visits), leads_df(spark, old_leads)),
+                                 visits, leads, *news)
+    assert not [path for path in merged.inputFiles() if "/new_" in path]  # only the stored list of their visitors
+    assert not bag_difference(bag(merged), want)
+    assert not bag_difference(bag(upsert_visitor_mart(merged, visits, leads, *news)), want)
+    nothing = [df.limit(0) for df in news]
+    assert not bag_difference(bag(upsert_visitor_mart(merged, visits, leads, *nothing)), want)
+
+
 def test_stream_with_late_files_matches_batch(spark, odd_dir, scratch_dir):
     # the odd visits split into three files, the last holding rows of every day (late arrivals)
     visits = read_visits(spark, odd_dir)
