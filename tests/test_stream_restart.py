@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from paidtrail.plans.marts import last_paid_click_mart
 from paidtrail.session import checkpoint_dir
 from paidtrail.sources.store import publish_version
@@ -94,3 +97,28 @@ def test_visitor_mart_stores_only_rows_that_can_change_it(spark, scratch_dir, mo
     assert sorted(map(str, got.collect())) == sorted(map(str, want.select(*got.columns).collect()))
     paid = [v for v in VISITS if v[3] not in (None, "organic")]
     assert sorted(r.kind for r in stored) == ["lead"] * len(LEADS) + ["visit"] * len(paid)
+
+
+def test_visitor_mart_is_whole_after_a_stop_between_its_two_tables(spark, scratch_dir, monkeypatch):
+    def arrive(visits, leads):
+        visits_df(spark, visits).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/visits.parquet")
+        leads_df(spark, leads).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/leads.parquet")
+
+    def stop(df, location):
+        if location.endswith("open_leads"):
+            raise RuntimeError("stopped")
+        publish_version(df, location)
+
+    arrive([("a", "2024-03-01 10:00", "vk", "cpc", "x")],
+           [("a", "1", 10, "2024-03-02 10:00", WON, 142), ("b", "2", 5, "2024-03-04 10:00", WON, 142)])
+    reports.run_stream_last_paid_click(spark, scratch_dir)
+    arrive([("a", "2024-03-03 10:00", "ya", "cpc", "y")], [("a", "3", 7, "2024-03-05 10:00", WON, 142)])
+    with monkeypatch.context() as patched:
+        patched.setattr(reports, "publish_version", stop)
+        with pytest.raises(StreamingQueryException, match="stopped"):
+            reports.run_stream_last_paid_click(spark, scratch_dir)
+    for visits in ([("b", "2024-03-04 09:00", "vk", "cpc", "x")], [("a", "2024-03-04 10:00", "vk", "cpc", "x")]):
+        arrive(visits, [])
+        got = reports.run_stream_last_paid_click(spark, scratch_dir)
+        want = last_paid_click_mart(read_visits(spark, scratch_dir), read_leads(spark, scratch_dir))
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.select(*got.columns).collect()))
